@@ -94,11 +94,12 @@ def participation_by_year(df: DataFrame) -> DataFrame:
                  F.avg("TotalKg").alias("mean_total")))
 
 
-def approx_participation_by_year(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Participation with a HyperLogLog++ athlete estimate: fixed-size state per
-    year instead of a shuffle of every (year, athlete) pair."""
+def approx_participation_by_year(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Participation with a HyperLogLog athlete estimate: a fixed-size, mergeable
+    sketch per year instead of a shuffle of every (year, athlete) pair."""
     return (df.where(F.col("Year").isNotNull()).groupBy("Year")
-            .agg(F.approx_count_distinct("NameNormalized", rsd).alias("approx_athletes"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("NameNormalized", lg_k))
+                 .alias("approx_athletes"),
                  F.count(F.lit(1)).alias("rows"), F.avg("TotalKg").alias("mean_total")))
 
 

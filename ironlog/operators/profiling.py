@@ -142,12 +142,14 @@ def describe_categorical(df: DataFrame, cols: list[str] | None = None) -> DataFr
 
 
 def approx_categorical_cardinality(df: DataFrame, cols: list[str] | None = None,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Exact non-null count and HyperLogLog++ distinct estimate per string column,
-    all in one pass with fixed-size sketches."""
+                                   lg_k: int = 14) -> DataFrame:
+    """Exact non-null count and a HyperLogLog distinct estimate per string column,
+    all in one pass with fixed-size, mergeable sketches (2^lg_k buckets; about
+    0.8% standard error at lg_k = 14, exact for small counts)."""
     cols = cols if cols is not None else _columns_of_type(df, "string")
     wide = df.agg(*[x for i, c in enumerate(cols) for x in (
-        F.count(c).alias(f"n{i}"), F.approx_count_distinct(c, rsd).alias(f"d{i}"))])
+        F.count(c).alias(f"n{i}"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(f"d{i}"))])
     return _long(wide, [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
                                  F.col(f"d{i}").alias("approx_distinct"))
                         for i, c in enumerate(cols)])
