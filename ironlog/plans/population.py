@@ -250,3 +250,21 @@ SELECT column_name, value, min(row_id) AS first_row_id FROM (
   ON Sex, Equipment, Country, AgeClass, NameNormalized INTO NAME column_name VALUE value)
 WHERE value IS NOT NULL GROUP BY column_name, value
 """
+
+
+BODYWEIGHT_BIN_MEANS_SQL = """
+WITH p AS (SELECT BodyweightKg AS w, TotalKg AS v FROM published_results
+           WHERE Year >= 2000 AND BodyweightKg IS NOT NULL AND TotalKg IS NOT NULL
+             AND Sex IS NOT NULL),
+b AS (SELECT min(w) AS lo, max(w) AS hi FROM p),
+e AS (SELECT CAST(i AS INT) AS i,
+             CASE WHEN i = 0 THEN lo - 0.001 * (hi - lo) WHEN i = 12 THEN hi
+                  ELSE lo + i * (hi - lo) / 12 END AS edge
+      FROM b, range(0, 13) AS r(i)),
+m AS (SELECT a.i AS bin, (round_even(z.edge * 1000, 0) / 1000 + round_even(a.edge * 1000, 0) / 1000) / 2
+             AS midpoint
+      FROM e a JOIN e z ON z.i = a.i - 1),
+x AS (SELECT 1 + (SELECT count(*) FROM e WHERE e.i BETWEEN 1 AND 11 AND p.w > e.edge) AS bin, v FROM p),
+g AS (SELECT bin, count(*) AS rows, avg(v) AS mean_lift FROM x GROUP BY bin)
+SELECT m.bin, m.midpoint, coalesce(g.rows, 0) AS rows, g.mean_lift FROM m LEFT JOIN g USING (bin)
+"""

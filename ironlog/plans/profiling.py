@@ -239,3 +239,72 @@ SELECT a.NameNormalized, entries, first_year, last_year,
        coalesce(main_country, 'Desconocido') AS main_country
 FROM a LEFT JOIN m USING (NameNormalized) ORDER BY entries DESC, NameNormalized LIMIT 10
 """
+
+
+def _sql_columns(type_name: str) -> list[str]:
+    from ironlog.schema import RAW_COLUMNS
+    return [n for n, t in RAW_COLUMNS if t == type_name]
+
+
+TABLE_SHAPE_SQL = """
+WITH d AS (SELECT column_name,
+                  CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                                   WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS data_type
+           FROM (DESCRIBE meet_entries))
+SELECT column_name, data_type, (SELECT count(*) FROM meet_entries) AS row_count,
+       count(*) OVER () AS column_count, count(*) OVER (PARTITION BY data_type) AS same_type_columns
+FROM d
+"""
+
+_NULL_COUNTS = """(UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM meet_entries)
+                  ON COLUMNS(*) INTO NAME column_name VALUE null_count)"""
+
+MISSING_TOP_SQL = f"""
+SELECT column_name, null_count FROM {_NULL_COUNTS}
+WHERE null_count > 0 ORDER BY null_count DESC, column_name LIMIT 10
+"""
+
+
+def _completeness_sql() -> str:
+    from ironlog.schema import EXPECTED_KEY_COLUMNS
+    values = ", ".join(f"('{c}')" for c in EXPECTED_KEY_COLUMNS)
+    return f"""
+WITH e(column_name) AS (VALUES {values}),
+d AS (SELECT column_name FROM (DESCRIBE meet_entries)),
+n AS (SELECT * FROM {_NULL_COUNTS}),
+t AS (SELECT count(*) AS total FROM meet_entries)
+SELECT e.column_name, d.column_name IS NOT NULL AS present,
+       CASE WHEN d.column_name IS NOT NULL THEN n.null_count END AS null_count,
+       CASE WHEN d.column_name IS NOT NULL THEN n.null_count * 100.0::DOUBLE / t.total END AS null_pct
+FROM e LEFT JOIN d ON d.column_name = e.column_name LEFT JOIN n ON n.column_name = e.column_name, t
+"""
+
+
+KEY_COLUMN_COMPLETENESS_SQL = _completeness_sql()
+
+
+def _describe_numeric_sql() -> str:
+    def r(x):
+        return f"round_even(({x}) * 100.0::DOUBLE, 0) / 100.0::DOUBLE"
+    parts = [f"SELECT '{c}' AS column_name, count({c}) AS n, {r(f'avg({c})')} AS mean, "
+             f"{r(f'stddev_samp({c})')} AS std, {r(f'min({c})')} AS min, "
+             f"{r(f'quantile_cont({c}, 0.25)')} AS q25, {r(f'quantile_cont({c}, 0.5)')} AS q50, "
+             f"{r(f'quantile_cont({c}, 0.75)')} AS q75, {r(f'max({c})')} AS max FROM meet_entries"
+             for c in _sql_columns("double")]
+    return "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_NUMERIC_SQL = _describe_numeric_sql()
+
+
+def _describe_categorical_sql() -> str:
+    parts = [f"""SELECT '{c}' AS column_name, count({c}) AS n, count(DISTINCT {c}) AS distinct_values,
+  (SELECT {c} FROM meet_entries WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)
+    AS top,
+  (SELECT count(*) FROM meet_entries WHERE {c} IS NOT NULL GROUP BY {c}
+   ORDER BY count(*) DESC, {c} LIMIT 1) AS top_freq
+FROM meet_entries""" for c in _sql_columns("string")]
+    return "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_CATEGORICAL_SQL = _describe_categorical_sql()
