@@ -51,13 +51,14 @@ def valid_results(df: DataFrame) -> DataFrame:
 
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse dates, then split raw rows into (passing rows, rejected rows with the
-    first rule each breaks).  Both come from one reason column, so together they
-    cover the table without overlap."""
-    flagged = parse_dates(raw).withColumn(
-        "_reason", rejection_reason(F.col("TotalKg"), F.col("Date")))
-    passing = flagged.where(F.col("_reason").isNull()).drop("_reason")
-    rejected = (flagged.where(F.col("_reason").isNotNull())
-                .withColumnRenamed("_reason", "reason"))
+    first rule each breaks).  A row has a reason exactly when it fails the
+    validity predicate, so together they cover the table without overlap."""
+    parsed = parse_dates(raw)
+    # Passing rows use plain predicates (equivalent to "no reason"), so the total
+    # range reaches the Parquet scan and prunes row groups.
+    passing = valid_results(parsed)
+    rejected = (parsed.withColumn("reason", rejection_reason(F.col("TotalKg"), F.col("Date")))
+                .where(F.col("reason").isNotNull()))
     return passing, rejected
 
 
