@@ -43,34 +43,54 @@ def _strip_cr(c):
     return F.regexp_replace(c, "\r$", "")
 
 
-def _header_width(headers: DataFrame) -> int:
-    row = headers.agg(F.max(F.size(F.split(F.col("_header_line"), ",", -1))).alias("w")).first()
+def _header_width(lines: DataFrame) -> int:
+    """An upper bound on the number of header fields of any CSV member (commas
+    inside quotes only raise it): one single-stage aggregate over first lines."""
+    firsts = lines.where((F.col("line_no") == 1) & F.col("member_name").endswith(".csv"))
+    row = firsts.agg(F.max(F.size(F.split(F.col("line"), ",", -1))).alias("w")).first()
     return int(row["w"] or 1)
 
 
 def parse_member_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Typed raw rows (archive_name, line_no, the raw columns) of the chosen members."""
+    """Typed raw rows (archive_name, member_name, line_no, the raw columns) of the
+    chosen members.
+
+    Each line is parsed once: ``from_csv`` runs inside a generator (``inline`` of
+    a one-element array), which Catalyst does not inline into the many columns
+    read from it.  Each header is parsed once too, and the position of every raw
+    column in it is looked up in the (small) headers table, so a record only
+    picks fields by position."""
     picked = lines.join(chosen, ["archive_name", "member_name"], "left_semi")
     picked = picked.withColumn("line", _strip_cr(F.col("line")))
-    headers = (picked.where(F.col("line_no") == 1)
-               .select("archive_name", "member_name", F.col("line").alias("_header_line")))
-    width = _header_width(headers)
-    csv_schema = ", ".join(f"f{i} string" for i in range(width))
+    header_lines = (picked.where(F.col("line_no") == 1)
+                    .select("archive_name", "member_name", F.col("line").alias("_header_line")))
+    width = _header_width(lines)
+    fields = [f"f{i}" for i in range(width)]
+    csv_schema = ", ".join(f"{f} string" for f in fields)
     opts = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
 
-    def as_fields(text_col):
-        parsed = F.from_csv(text_col, csv_schema, opts)
-        return F.array(*[parsed[f"f{i}"] for i in range(width)])
-
-    headers = headers.select("archive_name", "member_name",
-                             as_fields(F.col("_header_line")).alias("_header"))
-    records = picked.where(F.col("line_no") > 1).join(headers, ["archive_name", "member_name"])
-    records = records.withColumn("_fields", as_fields(F.col("line")))
-
+    def parsed_once(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+        return df.select(*keep, F.inline(F.array(F.from_csv(F.col(text), csv_schema, opts))))
+
+    headers = parsed_once(header_lines, "_header_line", ["archive_name", "member_name"])
+    headers = headers.select("archive_name", "member_name", F.inline(F.array(F.struct(
+        F.array(*[F.col(f) for f in fields]).alias("_names")))))
+    headers = headers.select("archive_name", "member_name", *[
+        F.array_position(F.col("_names"), F.lit(name)).cast("int").alias(f"_p_{name}")
+        for name, _ in RAW_COLUMNS])
+
+    keep = ["archive_name", "member_name", "line_no"]
+    records = parsed_once(picked.where(F.col("line_no") > 1), "line", keep)
+    # The fields as one array column, built once per record behind a generator so
+    # each output column below is a cheap lookup on an attribute.
+    records = records.select(*keep, F.inline(F.array(F.struct(
+        F.array(*[F.col(f) for f in fields]).alias("_values")))))
+    records = records.join(headers, ["archive_name", "member_name"])
+    values = F.col("_values")
     cols = []
     for name, typ in RAW_COLUMNS:
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        raw = F.when(pos > 0, F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1)).cast("int")))
+        pos = F.col(f"_p_{name}")
+        raw = F.when(pos > 0, F.element_at(values, F.greatest(pos, F.lit(1))))
         value = F.when(~raw.isin(*MISSING_TOKENS), raw)
         if typ == "double":
             value = value.try_cast("double")
