@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ironlog.functions.lookups import AGE_BAND_ORDER, POOLED_SEX_LABEL
 from ironlog.functions.values import round_half_even
 from ironlog.operators.matching import wildcard_match
-from ironlog.schema import ANALYSIS_COLUMNS, LIFTS, LIFTS_AND_TOTAL, SCORES
+from ironlog.schema import ANALYSIS_COLUMNS, LIFTS
 
 SCORE_PREFERENCE = ["Dots", "Wilks", "Goodlift", "Glossbrenner"]
 FILTER_FIELDS = ["Sex", "Equipment", "Country", "AgeClass"]
@@ -308,12 +308,3 @@ def preferred_score(df: DataFrame) -> DataFrame:
     return df.select("row_id", F.lit(chosen).alias("score_name"),
                      F.col(chosen).cast("double").alias("score"))
 
-
-__all__ = [
-    "FilterSpec", "LIFTS_AND_TOTAL", "SCORES", "age_band_stats", "age_class_box",
-    "age_class_stats", "age_class_summary", "apply_filters", "approx_participation_by_year",
-    "bodyweight_bin_means", "bodyweight_points", "category_share", "country_summary",
-    "dashboard_participation", "distinct_values", "entries_by_year_sex", "filtered_results",
-    "lift_trends", "load_analysis_view", "participation_by_year", "preferred_score",
-    "top_age_classes_by_sex", "working_set",
-]

@@ -14,7 +14,7 @@ with ``from_csv`` (double-quote quoting, a doubled quote being literal).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironlog.functions.lookups import MISSING_TOKENS
@@ -130,3 +130,51 @@ def write_once(df: DataFrame, path: str) -> bool:
     existed = fs.exists(jvm_path)
     df.write.mode("ignore").parquet(path)
     return not existed
+
+
+ARCHIVE_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
+
+
+def _zip_lines(batches):
+    """Arrow batches of (path, content) to batches of archive lines.  Members
+    are read line by line, so only one archive's bytes are held at a time."""
+    import io
+    import os as _os
+    import zipfile
+
+    import pyarrow as pa
+
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content").to_pylist()
+        for path, content in zip(paths, contents):
+            name = _os.path.basename(path)
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                for member in sorted(zf.namelist()):
+                    if member.endswith("/"):
+                        continue
+                    rows = {"archive_name": [], "member_name": [], "line_no": [], "line": []}
+                    with zf.open(member) as fh:
+                        for no, raw in enumerate(io.TextIOWrapper(fh, encoding="utf-8",
+                                                                  newline="\n"), start=1):
+                            rows["archive_name"].append(name)
+                            rows["member_name"].append(member)
+                            rows["line_no"].append(no)
+                            rows["line"].append(raw[:-1] if raw.endswith("\n") else raw)
+                            if len(rows["line"]) >= 10000:
+                                yield pa.RecordBatch.from_pydict(rows)
+                                rows = {k: [] for k in rows}
+                    if rows["line"]:
+                        yield pa.RecordBatch.from_pydict(rows)
+
+
+def read_archive_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """The lines of every ZIP archive under ``path`` as (archive_name,
+    member_name, line_no, line): the table ``ingest_archive_lines`` reads.
+
+    Archives are listed with the ``binaryFile`` source, one archive per task,
+    and unpacked by an Arrow-batched ``mapInArrow`` (the only Python step);
+    a member's carriage returns are kept for the ingest to strip."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", True).load(path).select("path", "content"))
+    return files.mapInArrow(_zip_lines, ARCHIVE_LINES_SCHEMA)

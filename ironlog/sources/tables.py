@@ -10,6 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ironlog.functions.lookups import MISSING_TOKENS
+from ironlog.schema import RAW_COLUMNS
 
 RAW_RESULTS = "meet_entries"
 CLEAN_RESULTS = "published_results"
@@ -32,3 +36,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_results_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw results table written earlier; fails when it is absent."""
     return spark.read.parquet(path)
+
+
+def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headered result CSV files into the typed raw columns.
+
+    Every field is read as text and bound by header name (an explicit schema
+    would bind by position); missing-value tokens become null, numeric columns
+    are cast with ``try_cast`` (bad text becomes null), and listed columns the
+    files lack are null.  Other columns pass through as text."""
+    text = (spark.read.option("header", True).option("inferSchema", False)
+            .option("escape", '"').csv(path))
+    present = set(text.columns)
+    cols = []
+    for name, typ in RAW_COLUMNS:
+        if name in present:
+            value = F.when(~F.col(name).isin(*MISSING_TOKENS), F.col(name))
+        else:
+            value = F.lit(None).cast("string")
+        cols.append((value.try_cast("double") if typ == "double" else value).alias(name))
+    extra = [F.col(c) for c in text.columns if c not in {n for n, _ in RAW_COLUMNS}]
+    return text.select(*cols, *extra)
