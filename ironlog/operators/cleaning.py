@@ -72,6 +72,12 @@ def add_derived_columns(df: DataFrame) -> DataFrame:
             .withColumn("WeightClass", weight_class()))
 
 
+def add_calendar(df: DataFrame) -> DataFrame:
+    """``Year`` and ``Decade`` (the year floored to ten) from a parsed ``Date``."""
+    year, decade = year_and_decade("Date")
+    return df.withColumn("Year", year).withColumn("Decade", decade)
+
+
 def add_age_group_detailed(df: DataFrame) -> DataFrame:
     return df.withColumn("AgeGroupDetailed", age_group_detailed())
 
@@ -164,6 +170,51 @@ def standardize_categories(df: DataFrame) -> DataFrame:
     return df.withColumns(standardized_columns())
 
 
+def recode_events(df: DataFrame) -> DataFrame:
+    """Merge event spellings (title-cased, stripped): 'Sbd' and friends become
+    'Full Power', 'Bench' 'Bench Only', and so on; others pass through."""
+    return df.withColumn("Event", standardized_columns()["Event"])
+
+
+def recode_federations(df: DataFrame) -> DataFrame:
+    """Missing federations become 'Unknown'; placeholders ('', '-', 'N/A', ...)
+    become 'Desconocida'."""
+    return df.withColumn("Federation", standardized_columns()["Federation"])
+
+
+FUNNEL_STEPS = ["raw", "total_positive", "date_from_1980", "total_in_range",
+                "known_age_class", "deduplicated"]
+
+
+def cleaning_funnel(raw: DataFrame, exclude=lookups.DEFAULT_AGE_CLASS_EXCLUDE) -> DataFrame:
+    """Rows left after each cleaning step, and how many (and what share) each
+    step removed: the three validity filters, the age-class filter and the
+    deduplication on (athlete, date, federation) of the cleaned values.
+
+    One aggregate pass: cumulative ``count_if`` for the filters and a distinct
+    count of the key struct (a struct, so keys with nulls still count)."""
+    date = strict_date("Date")
+    total = F.col("TotalKg")
+    s1 = total > 0
+    s2 = s1 & date.isNotNull() & (date >= F.lit(MIN_DATE).cast("date"))
+    s3 = s2 & total.between(MIN_TOTAL, MAX_TOTAL)
+    s4 = s3 & F.col("AgeClass").isNotNull() & ~F.col("AgeClass").isin(*list(exclude))
+    key = F.struct(normalize_name("Name").alias("n"), date.alias("d"),
+                   standardized_columns()["Federation"].alias("f"))
+    wide = raw.agg(F.count(F.lit(1)).alias("s0"), F.count_if(s1).alias("s1"),
+                   F.count_if(s2).alias("s2"), F.count_if(s3).alias("s3"),
+                   F.count_if(s4).alias("s4"),
+                   F.count_distinct(F.when(s4, key)).alias("s5"))
+    steps = []
+    for i, name in enumerate(FUNNEL_STEPS):
+        prev = F.col(f"s{i - 1}") if i else F.col("s0")
+        removed = prev - F.col(f"s{i}")
+        steps.append(F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"),
+                              F.col(f"s{i}").alias("rows"), removed.alias("removed"),
+                              (removed * 100.0 / prev).alias("removed_pct")))
+    return wide.select(F.inline(F.array(*steps)))
+
+
 def known_age_class(df: DataFrame, exclude: Iterable[str] = lookups.DEFAULT_AGE_CLASS_EXCLUDE
                     ) -> DataFrame:
     """Drop rows whose AgeClass is null or exactly one of ``exclude``."""

@@ -222,3 +222,39 @@ __all__ = [
     "fold_name_accents", "known_age_class", "normalize_athlete_names", "rejected_results",
     "standardize_result_categories", "validate_results",
 ]
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after each cleaning step of the raw table."""
+    return C.cleaning_funnel(read_table(spark, data_dir, RAW_RESULTS))
+
+
+def _funnel_sql() -> str:
+    fed = sql_strip("coalesce(Federation, 'Unknown')")
+    return f"""
+WITH r AS (SELECT *, {_SQL_DATE} AS d,
+                  CASE WHEN {fed} IN ('', '-', 'N/A', 'na', 'NaN', 'None') THEN 'Desconocida'
+                       ELSE {fed} END AS f
+           FROM meet_entries),
+c AS (SELECT count(*) AS s0,
+             count(*) FILTER (WHERE TotalKg > 0) AS s1,
+             count(*) FILTER (WHERE TotalKg > 0 AND d >= DATE '1980-01-01') AS s2,
+             count(*) FILTER (WHERE TotalKg BETWEEN 50 AND 1500 AND d >= DATE '1980-01-01') AS s3,
+             count(*) FILTER (WHERE TotalKg BETWEEN 50 AND 1500 AND d >= DATE '1980-01-01'
+                              AND AgeClass IS NOT NULL AND AgeClass <> '5-12') AS s4,
+             count(DISTINCT CASE WHEN TotalKg BETWEEN 50 AND 1500 AND d >= DATE '1980-01-01'
+                                  AND AgeClass IS NOT NULL AND AgeClass <> '5-12'
+                             THEN struct_pack(n := {sql_normalize_name('Name')}, d := d, f := f) END)
+               AS s5
+      FROM r)
+SELECT step, stage, rows, prev - rows AS removed, (prev - rows) * 100.0::DOUBLE / prev AS removed_pct
+FROM (SELECT 0 AS step, 'raw' AS stage, s0 AS rows, s0 AS prev FROM c UNION ALL
+      SELECT 1, 'total_positive', s1, s0 FROM c UNION ALL
+      SELECT 2, 'date_from_1980', s2, s1 FROM c UNION ALL
+      SELECT 3, 'total_in_range', s3, s2 FROM c UNION ALL
+      SELECT 4, 'known_age_class', s4, s3 FROM c UNION ALL
+      SELECT 5, 'deduplicated', s5, s4 FROM c)
+"""
+
+
+CLEANING_FUNNEL_SQL = _funnel_sql()

@@ -20,13 +20,14 @@ def ingest_archives_to(spark: SparkSession, lines: DataFrame, target: str,
     """Ingest archive lines into the typed raw table at ``target`` (written once;
     an existing table is kept and the work skipped) and return the table.
 
-    Archives without a marker member are logged; ``archives_without_marker``
-    returns them as a table."""
-    missing = [r["archive_name"] for r in
-               Ar.archives_without_marker(lines, marker).limit(1000).collect()]
-    if missing:
-        log.warning("archives without a '%s' CSV member: %s", marker, ", ".join(missing))
-    Ar.write_once(Ar.ingest_archive_lines(lines, marker), target)
+    Archives without a marker member are written, as a report table, to
+    ``<target>_without_marker`` in the same run, and their number is logged."""
+    if Ar.write_once(Ar.ingest_archive_lines(lines, marker), target):
+        report = target.rstrip("/") + "_without_marker"
+        Ar.archives_without_marker(lines, marker).write.mode("overwrite").parquet(report)
+        missing = spark.read.parquet(report).count()
+        if missing:
+            log.warning("%d archives have no '%s' CSV member; see %s", missing, marker, report)
     return spark.read.parquet(target)
 
 

@@ -178,3 +178,19 @@ def test_publish_replaces_stale_years(spark, sf_test):
     cols = clean.columns
     assert out.select(*cols).exceptAll(clean).count() == 0
     assert clean.exceptAll(out.select(*cols)).count() == 0
+
+
+def test_clean_results_matches_funnel_and_published_schema(spark, data_dir):
+    from ironlog.plans import cleaning
+    clean = cleaning.clean_results(spark, data_dir)
+    funnel = {r.stage: r.rows for r in cleaning.cleaning_funnel(spark, data_dir).collect()}
+    assert clean.count() == funnel["deduplicated"]
+    published = spark.read.parquet(f"{data_dir}/published_results.parquet")
+    assert sorted(clean.dtypes) == sorted(published.dtypes)
+    bad = clean.where(
+        ~F.col("TotalKg").between(50, 1500) | F.col("AgeClass").isNull()
+        | (F.col("AgeClass") == "5-12") | ~F.col("Tested").isin("YES", "NONE")
+        | F.col("Country").isNull() | F.col("Continent").isNull() | F.col("Year").isNull())
+    assert bad.count() == 0
+    keys = clean.groupBy("NameNormalized", "Date", "Federation").count()
+    assert keys.where("count > 1").count() == 0
