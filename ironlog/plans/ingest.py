@@ -24,7 +24,7 @@ def ingest_archives_to(spark: SparkSession, lines: DataFrame, target: str,
     ``<target>_without_marker`` in the same run, and their number is logged."""
     if Ar.write_once(Ar.ingest_archive_lines(lines, marker), target):
         report = target.rstrip("/") + "_without_marker"
-        Ar.archives_without_marker(lines, marker).write.mode("overwrite").parquet(report)
+        Ar.archives_without_marker(lines, marker).write.mode("ignore").parquet(report)
         missing = spark.read.parquet(report).count()
         if missing:
             log.warning("%d archives have no '%s' CSV member; see %s", missing, marker, report)

@@ -24,7 +24,7 @@ def publish_as_table(df: DataFrame, table: str, partition_col: str = "Year") ->
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing what a previous run of the same job left
-    at ``path``) and return the table read back, which also cuts the lineage."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to a new ``path`` and return the table read back,
+    which also cuts the lineage.  An existing path is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
