@@ -8,7 +8,7 @@ partition) and each answer is an aggregate keyed by ``request_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironlog.functions.lookups import NOT_KNOWN
@@ -30,11 +30,29 @@ def athlete_results(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.drop("_name", "_from", "_to")
 
 
+def country_counts(df: DataFrame, key: str, profile: bool = False) -> DataFrame:
+    """Rows per (key, Country) (with their year range and best lifts when
+    ``profile``): a hash aggregate that shrinks the rows before anything is
+    picked per key."""
+    extra = [F.min("Year").alias("_fy"), F.max("Year").alias("_ly"),
+             F.max("Best3SquatKg").alias("_sq"), F.max("Best3BenchKg").alias("_bp"),
+             F.max("Best3DeadliftKg").alias("_dl"), F.max("TotalKg").alias("_tot")]
+    return df.groupBy(key, "Country").agg(F.count(F.lit(1)).alias("_n"),
+                                          *(extra if profile else []))
+
+
+def modal_country() -> Column:
+    """Over ``country_counts`` rows of one key: the most frequent non-null country,
+    ties to the smallest, 'Desconocido' when there is none."""
+    top = F.min(F.when(F.col("Country").isNotNull(),
+                       F.struct((-F.col("_n")).alias("_neg"), F.col("Country").alias("_c"))))
+    return F.coalesce(top["_c"], F.lit(NOT_KNOWN))
+
+
 def home_country(matched: DataFrame, key: str = "request_id") -> DataFrame:
     """Most frequent non-null country per request, ties to the smallest value,
     'Desconocido' when every country is null."""
-    return matched.groupBy(key).agg(
-        F.coalesce(F.mode("Country", True), F.lit(NOT_KNOWN)).alias("home_country"))
+    return country_counts(matched, key).groupBy(key).agg(modal_country().alias("home_country"))
 
 
 def personal_records(matched: DataFrame, key: str = "request_id") -> DataFrame:
@@ -51,13 +69,13 @@ def athlete_yearly_means(matched: DataFrame, key: str = "request_id") -> DataFra
 
 
 def athlete_profile_summary(matched: DataFrame, key: str = "request_id") -> DataFrame:
-    """Entries, active years, home country and the four records, in one aggregate."""
-    return matched.groupBy(key).agg(
-        F.count(F.lit(1)).alias("entries"), F.min("Year").alias("first_year"),
-        F.max("Year").alias("last_year"),
-        F.coalesce(F.mode("Country", True), F.lit(NOT_KNOWN)).alias("home_country"),
-        F.max("Best3SquatKg").alias("pr_squat"), F.max("Best3BenchKg").alias("pr_bench"),
-        F.max("Best3DeadliftKg").alias("pr_deadlift"), F.max("TotalKg").alias("pr_total"))
+    """Entries, active years, home country and the four records: per-country
+    partial aggregates combined per request."""
+    return country_counts(matched, key, profile=True).groupBy(key).agg(
+        F.sum("_n").alias("entries"), F.min("_fy").alias("first_year"),
+        F.max("_ly").alias("last_year"), modal_country().alias("home_country"),
+        F.max("_sq").alias("pr_squat"), F.max("_bp").alias("pr_bench"),
+        F.max("_dl").alias("pr_deadlift"), F.max("_tot").alias("pr_total"))
 
 
 def athlete_history(matched: DataFrame, key: str = "request_id") -> DataFrame:

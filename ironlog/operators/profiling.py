@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironlog.functions.lookups import NOT_KNOWN
 from ironlog.functions.text import normalize_name
 from ironlog.functions.values import (is_standard_weight_class, round_half_even,
                                       weight_class_sort_key)
@@ -278,10 +277,13 @@ def approx_total_quartiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 def most_active_athletes(df: DataFrame, k: int = 10) -> DataFrame:
     """Athletes with the most rows, with first and last year and main country.
 
-    ``mode`` keeps a small value-count map per group and merges map-side, so an
-    athlete with a third of all rows is still spread over every task."""
-    per = (df.where(F.col("NameNormalized").isNotNull()).groupBy("NameNormalized")
-           .agg(F.count(F.lit(1)).alias("entries"), F.min("Year").alias("first_year"),
-                F.max("Year").alias("last_year"),
-                F.coalesce(F.mode("Country", True), F.lit(NOT_KNOWN)).alias("main_country")))
+    Rows are first counted per (athlete, country) in a map-side-combined hash
+    aggregate, so an athlete holding a third of all rows is spread over every
+    task; the per-athlete pick then runs over those small counts."""
+    from ironlog.operators.athletes import country_counts, modal_country
+    pairs = country_counts(df.where(F.col("NameNormalized").isNotNull()), "NameNormalized",
+                           profile=True)
+    per = pairs.groupBy("NameNormalized").agg(
+        F.sum("_n").alias("entries"), F.min("_fy").alias("first_year"),
+        F.max("_ly").alias("last_year"), modal_country().alias("main_country"))
     return per.orderBy(F.desc("entries"), F.asc("NameNormalized")).limit(k)
