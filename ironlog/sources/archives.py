@@ -124,14 +124,21 @@ def write_once(df: DataFrame, path: str) -> bool:
 
     Returns True when it wrote.  An existing table is left untouched and the
     work is skipped (Spark's ``ignore`` save mode does not run the plan)."""
-    spark = df.sparkSession
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    existed = fs.exists(jvm_path)
+    existed = table_exists(df.sparkSession, path)
     df.write.mode("ignore").parquet(path)
     return not existed
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 ARCHIVE_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
 
 
