@@ -1,0 +1,17 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup table may have to be broadcast explicitly.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else
+    unchanged (the planner and AQE then pick the join by measured size).
+
+    The check reads at most ``max_rows + 1`` rows of a table meant to be small."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -101,11 +101,12 @@ def parse_member_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
 def with_source_row_id(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     """A unique row_id in source order: the archive's rank by name in the high
     bits and the line number in the low bits.  The ranking window runs over the
-    archive list only (one row per archive)."""
+    archive list only (one row per archive); the join back is left to AQE, which
+    broadcasts the list when it is measured small."""
     from pyspark.sql import Window
     ranks = chosen.select("archive_name", F.row_number().over(
         Window.orderBy("archive_name")).cast("bigint").alias("_archive_rank"))
-    out = parsed.join(F.broadcast(ranks), "archive_name")
+    out = parsed.join(ranks, "archive_name")
     return out.withColumn("row_id", F.shiftleft(F.col("_archive_rank"), LINE_BITS)
                           + F.col("line_no")).drop("_archive_rank")
 
