@@ -30,15 +30,17 @@ def athlete_results(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.drop("_name", "_from", "_to")
 
 
-def country_counts(df: DataFrame, key: str, profile: bool = False) -> DataFrame:
-    """Rows per (key, Country) (with their year range and best lifts when
-    ``profile``): a hash aggregate that shrinks the rows before anything is
-    picked per key."""
-    extra = [F.min("Year").alias("_fy"), F.max("Year").alias("_ly"),
-             F.max("Best3SquatKg").alias("_sq"), F.max("Best3BenchKg").alias("_bp"),
-             F.max("Best3DeadliftKg").alias("_dl"), F.max("TotalKg").alias("_tot")]
-    return df.groupBy(key, "Country").agg(F.count(F.lit(1)).alias("_n"),
-                                          *(extra if profile else []))
+def country_counts(df: DataFrame, key: str, years: bool = False, records: bool = False
+                   ) -> DataFrame:
+    """Rows per (key, Country), with their year range and best lifts when asked:
+    a hash aggregate that shrinks the rows before anything is picked per key."""
+    extra = []
+    if years:
+        extra += [F.min("Year").alias("_fy"), F.max("Year").alias("_ly")]
+    if records:
+        extra += [F.max("Best3SquatKg").alias("_sq"), F.max("Best3BenchKg").alias("_bp"),
+                  F.max("Best3DeadliftKg").alias("_dl"), F.max("TotalKg").alias("_tot")]
+    return df.groupBy(key, "Country").agg(F.count(F.lit(1)).alias("_n"), *extra)
 
 
 def modal_country() -> Column:
@@ -71,7 +73,7 @@ def athlete_yearly_means(matched: DataFrame, key: str = "request_id") -> DataFra
 def athlete_profile_summary(matched: DataFrame, key: str = "request_id") -> DataFrame:
     """Entries, active years, home country and the four records: per-country
     partial aggregates combined per request."""
-    return country_counts(matched, key, profile=True).groupBy(key).agg(
+    return country_counts(matched, key, years=True, records=True).groupBy(key).agg(
         F.sum("_n").alias("entries"), F.min("_fy").alias("first_year"),
         F.max("_ly").alias("last_year"), modal_country().alias("home_country"),
         F.max("_sq").alias("pr_squat"), F.max("_bp").alias("pr_bench"),

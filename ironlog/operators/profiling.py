@@ -282,7 +282,7 @@ def most_active_athletes(df: DataFrame, k: int = 10) -> DataFrame:
     task; the per-athlete pick then runs over those small counts."""
     from ironlog.operators.athletes import country_counts, modal_country
     pairs = country_counts(df.where(F.col("NameNormalized").isNotNull()), "NameNormalized",
-                           profile=True)
+                           years=True)
     per = pairs.groupBy("NameNormalized").agg(
         F.sum("_n").alias("entries"), F.min("_fy").alias("first_year"),
         F.max("_ly").alias("last_year"), modal_country().alias("main_country"))
