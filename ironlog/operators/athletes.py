@@ -95,23 +95,36 @@ def _lift_points(matched: DataFrame, lifts, key: str) -> DataFrame:
     return stacked.where(F.col("Date").isNotNull() & F.col("value").isNotNull())
 
 
+# Day numbers count from this date, keeping the fit's sums small.
+DAY_ORIGIN = "2020-01-01"
+
+
 def _line_fit(points: DataFrame, key: str, months: int, min_points: int) -> DataFrame:
     """Least-squares line of value on date (in days) per (request, lift), and the
     value it gives ``months`` calendar months after the latest date (the day is
-    clamped to the month's end).  Null when all dates are equal."""
-    x = F.unix_date("Date").cast("double")
+    clamped to the month's end).  Null when all dates are equal.
+
+    The fit uses the plain sums n, Sx, Sy, Sxy, Sxx (combinable, so any number of
+    points spreads over tasks): slope = (n Sxy - Sx Sy) / (n Sxx - Sx^2) and the
+    line at t is (Sy + slope (n t - Sx)) / n.  With whole-day x counted from a
+    fixed origin and lifts in binary fractions of a kilogram the sums are exact."""
+    x = F.date_diff(F.col("Date"), F.lit(DAY_ORIGIN).cast("date")).cast("double")
     fit = points.groupBy(key, "lift").agg(
         F.count(F.lit(1)).alias("points"), F.max("Date").alias("last_date"),
         F.max_by("value", F.struct("Date", "row_id")).alias("start_value"),
         F.max("value").alias("record"),
-        F.regr_slope("value", x).alias("_slope"), F.regr_avgx("value", x).alias("_mx"),
-        F.regr_avgy("value", x).alias("_my"))
+        F.sum(x).alias("_sx"), F.sum("value").alias("_sy"),
+        F.sum(x * F.col("value")).alias("_sxy"), F.sum(x * x).alias("_sxx"))
     fit = fit.where(F.col("points") >= min_points)
+    n = F.col("points").cast("double")
+    den = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    slope = F.when(den != 0, (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / den)
     target = F.add_months("last_date", months)
-    projected = F.col("_my") + F.col("_slope") * (F.unix_date(target).cast("double") - F.col("_mx"))
+    xt = F.date_diff(target, F.lit(DAY_ORIGIN).cast("date")).cast("double")
+    projected = (F.col("_sy") + slope * (n * xt - F.col("_sx"))) / n
     return (fit.withColumn("target_date", target)
             .withColumn("projected_value", projected)
-            .drop("_slope", "_mx", "_my"))
+            .drop("_sx", "_sy", "_sxy", "_sxx"))
 
 
 def trend_projection(matched: DataFrame, months: int = 6, min_points: int = 3,

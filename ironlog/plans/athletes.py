@@ -103,22 +103,27 @@ def trend_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _POINTS = """, p AS (
-  SELECT request_id, lift, row_id, Date, value, CAST(Date - DATE '1970-01-01' AS DOUBLE) AS x FROM (
+  SELECT request_id, lift, row_id, Date, value, CAST(Date - DATE '2020-01-01' AS DOUBLE) AS x FROM (
     SELECT request_id, row_id, Date, 'Squat' AS lift, Best3SquatKg AS value FROM m UNION ALL
     SELECT request_id, row_id, Date, 'Bench', Best3BenchKg FROM m UNION ALL
     SELECT request_id, row_id, Date, 'Deadlift', Best3DeadliftKg FROM m {extra})
   WHERE Date IS NOT NULL AND value IS NOT NULL),
-f AS (SELECT request_id, lift, count(*) AS points, max(Date) AS last_date,
+s AS (SELECT request_id, lift, count(*) AS points, max(Date) AS last_date,
              arg_max(value, (Date, row_id)) AS start_value, max(value) AS record,
              CAST(max(Date) + INTERVAL 6 MONTH AS DATE) AS target_date,
-             avg(x) AS mx, avg(value) AS my,
-             CASE WHEN var_pop(x) > 0 THEN covar_pop(value, x) / var_pop(x) END AS slope
-      FROM p GROUP BY request_id, lift HAVING count(*) >= 3)
+             sum(x) AS sx, sum(value) AS sy, sum(x * value) AS sxy, sum(x * x) AS sxx
+      FROM p GROUP BY request_id, lift HAVING count(*) >= 3),
+f AS (SELECT *, CAST(points AS DOUBLE) AS n,
+             CAST(target_date - DATE '2020-01-01' AS DOUBLE) AS xt,
+             CASE WHEN CAST(points AS DOUBLE) * sxx - sx * sx <> 0
+                  THEN (CAST(points AS DOUBLE) * sxy - sx * sy)
+                       / (CAST(points AS DOUBLE) * sxx - sx * sx) END AS slope
+      FROM s)
 """
 
 TREND_PROJECTION_SQL = _REQUEST_ROWS + _POINTS.format(extra="") + """
 SELECT request_id, lift, points, last_date, start_value, target_date,
-       my + slope * (CAST(target_date - DATE '1970-01-01' AS DOUBLE) - mx) AS projected_value
+       (sy + slope * (n * xt - sx)) / n AS projected_value
 FROM f
 """
 
@@ -131,8 +136,7 @@ def projected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 PROJECTED_RECORDS_SQL = _REQUEST_ROWS + _POINTS.format(
     extra="UNION ALL SELECT request_id, row_id, Date, 'Total', TotalKg FROM m") + """
 SELECT request_id, lift, record,
-       greatest(coalesce(my + slope * (CAST(target_date - DATE '1970-01-01' AS DOUBLE) - mx), record),
-                record) AS projection
+       greatest(coalesce((sy + slope * (n * xt - sx)) / n, record), record) AS projection
 FROM f
 """
 
