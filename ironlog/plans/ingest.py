@@ -46,3 +46,9 @@ def publish_results_by_year(spark: SparkSession, data_dir: str, target: str | No
     target = target or fresh_output_dir(spark, "published")
     publish_table(read_table(spark, data_dir, CLEAN_RESULTS), target)
     return spark.read.parquet(target)
+
+
+# After publishing, the target holds exactly the clean rows (these columns compared).
+PUBLISH_RESULTS_BY_YEAR_SQL = """
+SELECT row_id, NameNormalized, Date, Year, TotalKg, Federation, Country FROM published_results
+"""
