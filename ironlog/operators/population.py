@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -200,7 +202,7 @@ def bin_edges(lo: float, hi: float, bins: int) -> list[float]:
 
 
 def _round3(x: float) -> float:
-    import numpy as np
+    """Three decimals, half to even on the scaled value."""
     return float(np.rint(x * 1000.0) / 1000.0)
 
 
