@@ -21,13 +21,11 @@ def ingest_archives_to(spark: SparkSession, lines: DataFrame, target: str,
     an existing table is kept and the work skipped) and return the table.
 
     Archives without a marker member are written, as a report table, to
-    ``<target>_without_marker`` in the same run, and their number is logged."""
+    ``<target>_without_marker`` in the same run."""
     if Ar.write_once(Ar.ingest_archive_lines(lines, marker), target):
         report = target.rstrip("/") + "_without_marker"
         Ar.archives_without_marker(lines, marker).write.mode("ignore").parquet(report)
-        missing = spark.read.parquet(report).count()
-        if missing:
-            log.warning("%d archives have no '%s' CSV member; see %s", missing, marker, report)
+        log.info("archives without a '%s' CSV member are listed in %s", marker, report)
     return spark.read.parquet(target)
 
 
