@@ -129,6 +129,11 @@ def test_ingest_matches_brute_force_and_writes_once(spark, data_dir):
     first = {(r.archive_name, r.line_no): r.row_id for r in stored.collect()}
     ordered = sorted(first, key=lambda k: first[k])
     assert ordered == sorted(first)  # row_id follows (archive, line) order
+    report = {r.archive_name for r in spark.read.parquet(target + "_without_marker").collect()}
+    every = {a for (a,) in duckdb.connect().execute(
+        f"SELECT DISTINCT archive_name FROM '{data_dir}/entry_archive_lines.parquet'").fetchall()}
+    with_rows = {a for (a, _) in want}
+    assert with_rows <= every - report and not (report & with_rows)
     before = sorted(os.listdir(target))
     again = ingest.ingest_result_archives(spark, data_dir, target=target)
     assert sorted(os.listdir(target)) == before and again.count() == len(rows)
