@@ -199,3 +199,18 @@ def test_clean_results_matches_funnel_and_published_schema(spark, data_dir):
     assert bad.count() == 0
     keys = clean.groupBy("NameNormalized", "Date", "Federation").count()
     assert keys.where("count > 1").count() == 0
+
+
+def test_fold_name_accents_matches_python_on_every_name(spark, data_dir):
+    import unicodedata
+    from ironlog.plans import cleaning
+    got = {r.row_id: (r.NameNormalized, r.NameFolded)
+           for r in cleaning.fold_name_accents(spark, data_dir).collect()}
+    for row_id, (norm, folded) in got.items():
+        if norm is None:
+            assert folded is None
+        else:
+            want = "".join(c for c in unicodedata.normalize("NFD", norm)
+                           if unicodedata.category(c) != "Mn")
+            assert folded == want, row_id
+    assert len(got) == spark.read.parquet(f"{data_dir}/meet_entries.parquet").count()
