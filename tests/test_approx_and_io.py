@@ -214,3 +214,19 @@ def test_fold_name_accents_matches_python_on_every_name(spark, data_dir):
                            if unicodedata.category(c) != "Mn")
             assert folded == want, row_id
     assert len(got) == spark.read.parquet(f"{data_dir}/meet_entries.parquet").count()
+
+
+def _python_name_rule(name: str) -> str:
+    import re
+    text = re.sub(r"\s+", " ", name.strip().title())
+    return re.sub(r"[^\w\s'-]", "", text)
+
+
+def test_normalised_names_match_python_rule(spark, data_dir):
+    from ironlog.plans import cleaning
+    rows = cleaning.normalize_athlete_names(spark, data_dir).collect()
+    differ = [(r.Name, r.NameNormalized) for r in rows
+              if r.Name is not None and r.NameNormalized != _python_name_rule(r.Name)]
+    # Word-initial letters whose title case differs from their upper case (such
+    # as 'ß') are the one known difference; no such names are in these tables.
+    assert differ == []
