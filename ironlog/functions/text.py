@@ -7,6 +7,8 @@ normalisation function) and it runs as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import functools
+import sys
 import unicodedata
 
 import pandas as pd
@@ -19,8 +21,10 @@ _OUTER_SPACE = r"^(?U)\s+|(?U)\s+$"
 _SPACE_RUN = r"(?U)\s+"
 # Everything that is not a letter, digit, underscore, white space, hyphen or apostrophe.
 _NAME_JUNK = r"(?U)[^\p{L}\p{N}_\s'\-]"
-# Runs of cased letters and runs of anything else.
-_CASED_RUNS = r"(\p{LC}+|\P{LC}+)"
+# Runs of cased characters (Unicode "Cased": lowercase, uppercase or titlecase,
+# which also covers letters such as 'ª' and circled letters) and runs of anything else.
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
+_CASED_RUNS = rf"([{_CASED}]+|[^{_CASED}]+)"
 
 
 def _col(c) -> Column:
@@ -37,12 +41,31 @@ def title_case(c) -> Column:
     follows a character that is not a cased letter, and lower-cased otherwise.
 
     So ``o'neil`` becomes ``O'Neil`` and ``single-ply`` becomes ``Single-Ply``,
-    which ``initcap`` (words split on spaces only) does not do.
+    which ``initcap`` (words split on spaces only) does not do.  A letter whose
+    titlecase differs from its uppercase takes the titlecase (``ß`` -> ``Ss``).
     """
     runs = F.regexp_extract_all(_col(c), F.lit(_CASED_RUNS), 1)
-    capitalised = F.transform(
-        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(_col(c).isNotNull(), F.array_join(capitalised, ""))
+    titles = F.create_map(*[F.lit(x) for kv in _special_titlecase().items() for x in kv])
+
+    def capitalise(r):
+        first = F.substring(r, 1, 1)
+        return F.concat(F.coalesce(F.try_element_at(titles, first), F.upper(first)),
+                        F.lower(F.substring(r, 2, 1 << 30)))
+
+    return F.when(_col(c).isNotNull(), F.array_join(F.transform(runs, capitalise), ""))
+
+
+@functools.lru_cache(maxsize=1)
+def _special_titlecase() -> dict[str, str]:
+    """Characters whose titlecase differs from their uppercase ('ß' -> 'Ss',
+    'ǆ' -> 'ǅ', ligatures, Greek letters with iota, Georgian), derived once from
+    Python's own Unicode tables."""
+    out = {}
+    for cp in range(sys.maxunicode + 1):
+        ch = chr(cp)
+        if ch.title() != ch.upper():
+            out[ch] = ch.title()
+    return out
 
 
 def collapse_spaces(c) -> Column:

@@ -227,6 +227,4 @@ def test_normalised_names_match_python_rule(spark, data_dir):
     rows = cleaning.normalize_athlete_names(spark, data_dir).collect()
     differ = [(r.Name, r.NameNormalized) for r in rows
               if r.Name is not None and r.NameNormalized != _python_name_rule(r.Name)]
-    # Word-initial letters whose title case differs from their upper case (such
-    # as 'ß') are the one known difference; no such names are in these tables.
     assert differ == []

@@ -295,3 +295,12 @@ def test_strict_date_rule(spark):
                                "_i int, d string")
     assert col_values(df.select("_i", strict_date("d").alias("x")), "x") == [
         D(2024, 2, 29), None, None]
+
+
+def test_title_case_matches_python_on_special_letters(spark):
+    from ironlog.functions.text import title_case
+    words = ["ßen straße", "ǆungla", "ﬁnal ﬂow", "ªbc ⓐbc", "ᾳδη", "o'neil-smith", "ΣΟΦΊΑ",
+             "ǅemal", "hello\tworld"]
+    df = spark.createDataFrame(list(enumerate(words)), "_i int, w string")
+    got = col_values(df.select("_i", title_case("w").alias("t")), "t")
+    assert got == [w.title() for w in words]
