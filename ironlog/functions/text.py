@@ -16,11 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# (?U) makes \s match every Unicode white space character, tabs included.
-_OUTER_SPACE = r"^(?U)\s+|(?U)\s+$"
-_SPACE_RUN = r"(?U)\s+"
-# Everything that is not a letter, digit, underscore, white space, hyphen or apostrophe.
-_NAME_JUNK = r"(?U)[^\p{L}\p{N}_\s'\-]"
+# White space follows Python's str.isspace, built from Python's own Unicode
+# tables on first use (see _space_class).
 # Runs of cased characters (Unicode "Cased": lowercase, uppercase or titlecase,
 # which also covers letters such as 'ª' and circled letters) and runs of anything else.
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
@@ -31,9 +28,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@functools.lru_cache(maxsize=1)
+def _space_class() -> str:
+    """A regex class of every character Python treats as white space: tabs, the
+    Unicode spaces, and the ASCII separator controls that Java's white-space
+    class omits."""
+    chars = [chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace()]
+    return "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in chars) + "]"
+
+
 def strip_unicode(c) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` leaves tabs)."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Remove leading and trailing white space as Python's ``str.strip`` does
+    (``trim`` leaves tabs)."""
+    ws = _space_class()
+    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
 
 
 def title_case(c) -> Column:
@@ -69,13 +77,14 @@ def _special_titlecase() -> dict[str, str]:
 
 
 def collapse_spaces(c) -> Column:
-    return F.regexp_replace(_col(c), _SPACE_RUN, " ")
+    return F.regexp_replace(_col(c), f"{_space_class()}+", " ")
 
 
 def normalize_name(c) -> Column:
     """The athlete key: strip, title-case, collapse white space, then delete
     symbols.  Deleting last means ``a & b`` keeps two spaces.  Null stays null."""
-    return F.regexp_replace(collapse_spaces(title_case(strip_unicode(c))), _NAME_JUNK, "")
+    junk = r"[^\p{L}\p{N}_'\-" + _space_class()[1:]
+    return F.regexp_replace(collapse_spaces(title_case(strip_unicode(c))), junk, "")
 
 
 @F.pandas_udf(StringType())

@@ -304,3 +304,15 @@ def test_title_case_matches_python_on_special_letters(spark):
     df = spark.createDataFrame(list(enumerate(words)), "_i int, w string")
     got = col_values(df.select("_i", title_case("w").alias("t")), "t")
     assert got == [w.title() for w in words]
+
+
+def test_white_space_follows_python(spark):
+    from ironlog.functions.text import strip_unicode
+    # Made-up names padded with separator controls, tabs and no-break spaces.
+    texts = ["\x1f Ana \x1c", "\t Bo　", " Cy   Di "]
+    df = spark.createDataFrame(list(enumerate(texts)), "_i int, t string")
+    assert col_values(df.select("_i", strip_unicode("t").alias("s")), "s") == [
+        t.strip() for t in texts]
+    names = spark.createDataFrame(list(enumerate(texts)), "_i int, Name string")
+    got = col_values(names.select("_i", normalize_name("Name").alias("n")), "n")
+    assert got == ["Ana", "Bo", "Cy Di"]
