@@ -29,19 +29,21 @@ def _col(c) -> Column:
 
 
 @functools.lru_cache(maxsize=1)
+def _space_chars() -> str:
+    """Every character Python treats as white space: tabs, the Unicode spaces,
+    and the ASCII separator controls that Java's white-space class omits."""
+    return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
+
+
 def _space_class() -> str:
-    """A regex class of every character Python treats as white space: tabs, the
-    Unicode spaces, and the ASCII separator controls that Java's white-space
-    class omits."""
-    chars = [chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace()]
-    return "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in chars) + "]"
+    """The same characters as a regex class."""
+    return "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in _space_chars()) + "]"
 
 
 def strip_unicode(c) -> Column:
     """Remove leading and trailing white space as Python's ``str.strip`` does
-    (``trim`` leaves tabs)."""
-    ws = _space_class()
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    (``trim`` leaves tabs); ``btrim`` does it without a regex."""
+    return F.btrim(_col(c), F.lit(_space_chars()))
 
 
 def title_case(c) -> Column:
@@ -57,7 +59,9 @@ def title_case(c) -> Column:
 
     def capitalise(r):
         first = F.substring(r, 1, 1)
-        return F.concat(F.coalesce(F.try_element_at(titles, first), F.upper(first)),
+        # Only non-ASCII letters can have a titlecase of their own.
+        special = F.when(F.ascii(first) >= 128, F.try_element_at(titles, first))
+        return F.concat(F.coalesce(special, F.upper(first)),
                         F.lower(F.substring(r, 2, 1 << 30)))
 
     return F.when(_col(c).isNotNull(), F.array_join(F.transform(runs, capitalise), ""))
