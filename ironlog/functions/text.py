@@ -55,12 +55,17 @@ def title_case(c) -> Column:
     titlecase differs from its uppercase takes the titlecase (``ß`` -> ``Ss``).
     """
     runs = F.regexp_extract_all(_col(c), F.lit(_CASED_RUNS), 1)
-    titles = F.create_map(*[F.lit(x) for kv in _special_titlecase().items() for x in kv])
+    # The special letters as one string and their titlecases as one array, so
+    # the lookup is two literals rather than a large map expression.
+    specials = _special_titlecase()
+    letters = F.lit("".join(specials))
+    titles = F.split(F.lit("\u0000".join(specials.values())), "\u0000")
 
     def capitalise(r):
         first = F.substring(r, 1, 1)
+        pos = F.instr(letters, first)
         # Only non-ASCII letters can have a titlecase of their own.
-        special = F.when(F.ascii(first) >= 128, F.try_element_at(titles, first))
+        special = F.when((F.ascii(first) >= 128) & (pos > 0), F.element_at(titles, pos))
         return F.concat(F.coalesce(special, F.upper(first)),
                         F.lower(F.substring(r, 2, 1 << 30)))
 
