@@ -66,11 +66,9 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def add_derived_columns(df: DataFrame) -> DataFrame:
     """Year, Decade, RelativeStrength, AgeGroup and WeightClass; ``Date`` must be a date."""
     year, decade = year_and_decade("Date")
-    return (df.withColumn("Year", year)
-            .withColumn("Decade", decade)
-            .withColumn("RelativeStrength", relative_strength())
-            .withColumn("AgeGroup", age_group())
-            .withColumn("WeightClass", weight_class()))
+    return df.withColumns({"Year": year, "Decade": decade,
+                           "RelativeStrength": relative_strength(),
+                           "AgeGroup": age_group(), "WeightClass": weight_class()})
 
 
 def add_calendar(df: DataFrame) -> DataFrame:
@@ -93,9 +91,8 @@ def normalize_names(df: DataFrame, remove_accents: bool = False) -> DataFrame:
 
 def fill_unknown(df: DataFrame, cols: Iterable[str] = ("Country", "Federation")) -> DataFrame:
     """Missing values become 'Unknown'; all values are stripped."""
-    for c in cols:
-        df = df.withColumn(c, strip_unicode(F.coalesce(F.col(c), F.lit(lookups.UNKNOWN))))
-    return df
+    return df.withColumns({c: strip_unicode(F.coalesce(F.col(c), F.lit(lookups.UNKNOWN)))
+                           for c in cols})
 
 
 def collapse_rare(df: DataFrame, col: str = "Country", min_count: int = 5) -> DataFrame:
