@@ -87,51 +87,61 @@ def athlete_history(matched: DataFrame, key: str = "request_id") -> DataFrame:
             .orderBy(key, F.desc("Year"), "row_id"))
 
 
-def _lift_points(matched: DataFrame, lifts, key: str) -> DataFrame:
-    """One row per (request, lift, result) with a date and a value."""
-    stacked = matched.select(key, "row_id", "Date", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("lift"), F.col(col).cast("double").alias("value"))
-        for name, col in lifts])))
-    return stacked.where(F.col("Date").isNotNull() & F.col("value").isNotNull())
-
-
 # Day numbers count from this date, keeping the fit's sums small.
 DAY_ORIGIN = "2020-01-01"
 
 
-def _line_fit(points: DataFrame, key: str, months: int, min_points: int) -> DataFrame:
-    """Least-squares line of value on date (in days) per (request, lift), and the
-    value it gives ``months`` calendar months after the latest date (the day is
-    clamped to the month's end).  Null when all dates are equal.
-
-    The fit uses the plain sums n, Sx, Sy, Sxy, Sxx (combinable, so any number of
-    points spreads over tasks): slope = (n Sxy - Sx Sy) / (n Sxx - Sx^2) and the
-    line at t is (Sy + slope (n t - Sx)) / n.  With whole-day x counted from a
-    fixed origin and lifts in binary fractions of a kilogram the sums are exact."""
+def lift_partials(df: DataFrame, lifts, keys: list[str]) -> DataFrame:
+    """Per (keys, lift): the combinable pieces of a least-squares fit of lift on
+    date — n, Sx, Sy, Sxy, Sxx with x in whole days from a fixed origin — plus the
+    latest (Date, row_id, value) and the record."""
+    stacked = df.select(*keys, "row_id", "Date", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("lift"), F.col(col).cast("double").alias("value"))
+        for name, col in lifts])))
+    pts = stacked.where(F.col("Date").isNotNull() & F.col("value").isNotNull())
     x = F.date_diff(F.col("Date"), F.lit(DAY_ORIGIN).cast("date")).cast("double")
-    fit = points.groupBy(key, "lift").agg(
-        F.count(F.lit(1)).alias("points"), F.max("Date").alias("last_date"),
-        F.max_by("value", F.struct("Date", "row_id")).alias("start_value"),
-        F.max("value").alias("record"),
-        F.sum(x).alias("_sx"), F.sum("value").alias("_sy"),
-        F.sum(x * F.col("value")).alias("_sxy"), F.sum(x * x).alias("_sxx"))
+    return pts.groupBy(*keys, "lift").agg(
+        F.count(F.lit(1)).alias("_pts"), F.sum(x).alias("_sx"), F.sum("value").alias("_sy"),
+        F.sum(x * F.col("value")).alias("_sxy"), F.sum(x * x).alias("_sxx"),
+        F.max(F.struct("Date", "row_id", "value")).alias("_last"),
+        F.max("value").alias("_rec"))
+
+
+def fit_lines(partials: DataFrame, key: str, months: int, min_points: int) -> DataFrame:
+    """Combine lift partials per (key, lift) and evaluate the fitted line
+    ``months`` calendar months after the latest date (day clamped to the month's
+    end); null when all dates are equal.
+
+    slope = (n Sxy - Sx Sy) / (n Sxx - Sx^2) and the line at t is
+    (Sy + slope (n t - Sx)) / n.  With whole days and lifts in binary fractions of
+    a kilogram the sums are exact, so the result does not depend on how the
+    points were grouped."""
+    fit = partials.groupBy(key, "lift").agg(
+        F.sum("_pts").alias("points"), F.sum("_sx").alias("_sx"), F.sum("_sy").alias("_sy"),
+        F.sum("_sxy").alias("_sxy"), F.sum("_sxx").alias("_sxx"),
+        F.max("_last").alias("_last"), F.max("_rec").alias("record"))
     fit = fit.where(F.col("points") >= min_points)
     n = F.col("points").cast("double")
     den = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
     slope = F.when(den != 0, (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / den)
-    target = F.add_months("last_date", months)
+    last_date = F.col("_last.Date")
+    target = F.add_months(last_date, months)
     xt = F.date_diff(target, F.lit(DAY_ORIGIN).cast("date")).cast("double")
     projected = (F.col("_sy") + slope * (n * xt - F.col("_sx"))) / n
-    return (fit.withColumn("target_date", target)
-            .withColumn("projected_value", projected)
-            .drop("_sx", "_sy", "_sxy", "_sxx"))
+    return fit.select(key, "lift", "points", last_date.alias("last_date"),
+                      F.col("_last.value").alias("start_value"), "record",
+                      target.alias("target_date"), projected.alias("projected_value"))
+
+
+def _line_fit(matched: DataFrame, lifts, key: str, months: int, min_points: int) -> DataFrame:
+    return fit_lines(lift_partials(matched, lifts, [key]), key, months, min_points)
 
 
 def trend_projection(matched: DataFrame, months: int = 6, min_points: int = 3,
                      key: str = "request_id") -> DataFrame:
     """Per request and lift (squat, bench, deadlift): the fitted line evaluated six
     months after the latest result.  It may fall."""
-    fit = _line_fit(_lift_points(matched, TREND_LIFTS, key), key, months, min_points)
+    fit = _line_fit(matched, TREND_LIFTS, key, months, min_points)
     return fit.select(key, "lift", "points", "last_date", "start_value", "target_date",
                       "projected_value")
 
@@ -140,7 +150,7 @@ def projected_records(matched: DataFrame, months: int = 6, min_points: int = 3,
                       key: str = "request_id") -> DataFrame:
     """Per request and lift (the three lifts and the total): the current record and
     the six-month projection, never below the record."""
-    fit = _line_fit(_lift_points(matched, RECORD_LIFTS, key), key, months, min_points)
+    fit = _line_fit(matched, RECORD_LIFTS, key, months, min_points)
     return fit.select(key, "lift", "record",
                       F.greatest(F.col("projected_value"), F.col("record")).alias("projection"))
 
@@ -186,3 +196,83 @@ def attempt_success_rates(df: DataFrame) -> DataFrame:
     """Share of the three attempts above zero, per lift and row."""
     return df.select("row_id", *[positive_share_pct(cols).alias(f"{lift}_pct")
                                  for lift, cols in ATTEMPTS.items()])
+
+
+# Whole request tables over per-(athlete, year) partial aggregates.  A request
+# needs its athlete's rows only through combinable aggregates, so rows are first
+# reduced per athlete and year (map-side, so a very active athlete spreads over
+# every task) and each request joins at most one partial row per year of its
+# range: the work no longer multiplies an athlete's rows by the number of times
+# that athlete is requested.
+
+def _requests_over(partials: DataFrame, requests: DataFrame,
+                   key: str = "NameNormalized") -> DataFrame:
+    req = requests.select("request_id", F.col("athlete_name").alias("_name"),
+                          F.col("year_from").alias("_from"), F.col("year_to").alias("_to"))
+    joined = partials.join(req, (partials[key] == req["_name"])
+                           & (partials["Year"] >= req["_from"]) & (partials["Year"] <= req["_to"]))
+    return joined.drop("_name", "_from", "_to", key)
+
+
+def request_country_counts(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per (request, Country): rows, year range and best lifts — the shape
+    ``country_counts(..., years=True, records=True)`` gives from matched rows."""
+    partials = rows.groupBy("NameNormalized", "Year", "Country").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("Best3SquatKg").alias("_sq"),
+        F.max("Best3BenchKg").alias("_bp"), F.max("Best3DeadliftKg").alias("_dl"),
+        F.max("TotalKg").alias("_tot"))
+    per = _requests_over(partials, requests)
+    return per.groupBy("request_id", "Country").agg(
+        F.sum("_n").alias("_n"), F.min("Year").alias("_fy"), F.max("Year").alias("_ly"),
+        F.max("_sq").alias("_sq"), F.max("_bp").alias("_bp"), F.max("_dl").alias("_dl"),
+        F.max("_tot").alias("_tot"))
+
+
+def request_home_country(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    return (request_country_counts(rows, requests).groupBy("request_id")
+            .agg(modal_country().alias("home_country")))
+
+
+def request_personal_records(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    return request_country_counts(rows, requests).groupBy("request_id").agg(
+        F.max("_sq").alias("pr_squat"), F.max("_bp").alias("pr_bench"),
+        F.max("_dl").alias("pr_deadlift"), F.max("_tot").alias("pr_total"))
+
+
+def request_profile_summary(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    return request_country_counts(rows, requests).groupBy("request_id").agg(
+        F.sum("_n").alias("entries"), F.min("_fy").alias("first_year"),
+        F.max("_ly").alias("last_year"), modal_country().alias("home_country"),
+        F.max("_sq").alias("pr_squat"), F.max("_bp").alias("pr_bench"),
+        F.max("_dl").alias("pr_deadlift"), F.max("_tot").alias("pr_total"))
+
+
+def request_yearly_means(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Mean lifts per request and year from per-(athlete, year) sums and counts."""
+    lifts = [("squat", "Best3SquatKg"), ("bench", "Best3BenchKg"),
+             ("deadlift", "Best3DeadliftKg")]
+    partials = rows.groupBy("NameNormalized", "Year").agg(*[
+        x for name, col in lifts
+        for x in (F.sum(col).alias(f"_s_{name}"), F.count(col).alias(f"_c_{name}"))])
+    per = _requests_over(partials, requests)
+    return per.select("request_id", "Year", *[
+        F.try_divide(F.col(f"_s_{name}"), F.when(F.col(f"_c_{name}") > 0, F.col(f"_c_{name}")))
+        .alias(f"{name}_mean") for name, _ in lifts])
+
+
+def request_trend_projection(rows: DataFrame, requests: DataFrame, months: int = 6,
+                             min_points: int = 3) -> DataFrame:
+    partials = _requests_over(lift_partials(rows, TREND_LIFTS, ["NameNormalized", "Year"]),
+                              requests)
+    return fit_lines(partials, "request_id", months, min_points).select(
+        "request_id", "lift", "points", "last_date", "start_value", "target_date",
+        "projected_value")
+
+
+def request_projected_records(rows: DataFrame, requests: DataFrame, months: int = 6,
+                              min_points: int = 3) -> DataFrame:
+    partials = _requests_over(lift_partials(rows, RECORD_LIFTS, ["NameNormalized", "Year"]),
+                              requests)
+    return fit_lines(partials, "request_id", months, min_points).select(
+        "request_id", "lift", "record",
+        F.greatest(F.col("projected_value"), F.col("record")).alias("projection"))

@@ -1,5 +1,7 @@
 """Athlete jobs: every request of ``athlete_requests`` answered in one job, plus
-per-athlete windows over the whole clean table."""
+per-athlete windows over the whole clean table.  Aggregate answers are built
+from per-(athlete, year) partials, so an athlete requested many times costs one
+partial row per year and request, not its rows again."""
 
 from __future__ import annotations
 
@@ -14,9 +16,17 @@ def _clean(spark, data_dir):
     return read_table(spark, data_dir, CLEAN_RESULTS)
 
 
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return working_set(_clean(spark, data_dir))
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, ATHLETE_REQUESTS)
+
+
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = working_set(_clean(spark, data_dir))
-    return A.athlete_results(rows, read_table(spark, data_dir, ATHLETE_REQUESTS))
+    """Each request's rows (for the jobs that return rows)."""
+    return A.athlete_results(_rows(spark, data_dir), _requests(spark, data_dir))
 
 
 # The rows of each request, shared by the request SQL below.
@@ -37,7 +47,7 @@ ATHLETE_RESULTS_SQL = _REQUEST_ROWS + "SELECT request_id, row_id FROM m"
 
 def home_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's most frequent country."""
-    return A.home_country(_matched(spark, data_dir))
+    return A.request_home_country(_rows(spark, data_dir), _requests(spark, data_dir))
 
 
 _HOME = """, c AS (SELECT request_id, Country, count(*) AS k FROM m WHERE Country IS NOT NULL GROUP BY ALL),
@@ -52,7 +62,7 @@ FROM m LEFT JOIN h USING (request_id)
 
 def personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's best squat, bench, deadlift and total."""
-    return A.personal_records(_matched(spark, data_dir))
+    return A.request_personal_records(_rows(spark, data_dir), _requests(spark, data_dir))
 
 
 PERSONAL_RECORDS_SQL = _REQUEST_ROWS + """
@@ -63,7 +73,7 @@ SELECT request_id, max(Best3SquatKg) AS pr_squat, max(Best3BenchKg) AS pr_bench,
 
 def athlete_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's mean lifts per year."""
-    return A.athlete_yearly_means(_matched(spark, data_dir))
+    return A.request_yearly_means(_rows(spark, data_dir), _requests(spark, data_dir))
 
 
 ATHLETE_YEARLY_MEANS_SQL = _REQUEST_ROWS + """
@@ -74,7 +84,7 @@ SELECT request_id, Year, avg(Best3SquatKg) AS squat_mean, avg(Best3BenchKg) AS b
 
 def athlete_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile line per request."""
-    return A.athlete_profile_summary(_matched(spark, data_dir))
+    return A.request_profile_summary(_rows(spark, data_dir), _requests(spark, data_dir))
 
 
 ATHLETE_PROFILE_SUMMARY_SQL = _REQUEST_ROWS + _HOME + """
@@ -99,7 +109,7 @@ FROM m ORDER BY request_id, Year DESC, row_id
 
 def trend_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's straight-line trend per lift, six months past the last result."""
-    return A.trend_projection(_matched(spark, data_dir))
+    return A.request_trend_projection(_rows(spark, data_dir), _requests(spark, data_dir))
 
 
 _POINTS = """, p AS (
@@ -130,7 +140,7 @@ FROM f
 
 def projected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's record per lift and a projection never below it."""
-    return A.projected_records(_matched(spark, data_dir))
+    return A.request_projected_records(_rows(spark, data_dir), _requests(spark, data_dir))
 
 
 PROJECTED_RECORDS_SQL = _REQUEST_ROWS + _POINTS.format(
