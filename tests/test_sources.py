@@ -47,3 +47,38 @@ def test_zip_archives_to_lines_and_rows(spark):
     rows = {(r.archive_name, r.line_no): (r.Name, r.TotalKg)
             for r in ingest_archive_lines(lines).collect()}
     assert rows == {("export-1.zip", 2): ("Ana", 300.0), ("export-1.zip", 3): ("Bo", None)}
+
+
+def test_csv_round_trip_of_the_raw_table(spark, sf_test):
+    from pyspark.sql import functions as F
+
+    from ironlog.functions.lookups import MISSING_TOKENS
+    from ironlog.schema import RAW_COLUMNS
+    raw = spark.read.parquet(f"{sf_test}/meet_entries.parquet")
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-trip-"), "raw")
+    (raw.write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(folder))
+    back = read_results_csv(spark, folder)
+    # Text equal to a missing-value token reads back as null, by design.
+    want = raw.select(*[
+        (F.when(~F.col(n).isin(*MISSING_TOKENS), F.col(n)) if t == "string" else F.col(n)).alias(n)
+        for n, t in RAW_COLUMNS])
+    got = back.select(*RAW_NAMES)
+    assert got.count() == raw.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_describe_numeric_approx_path(spark, sf_test):
+    from ironlog.operators.profiling import describe_numeric
+    raw = spark.read.parquet(f"{sf_test}/meet_entries.parquet")
+    exact = {r.column_name: r for r in describe_numeric(raw, ["TotalKg", "Age"]).collect()}
+    approx = {r.column_name: r for r in describe_numeric(raw, ["TotalKg", "Age"], approx=True)
+              .collect()}
+    for c in exact:
+        e, a = exact[c], approx[c]
+        assert (a.n, a.mean, a.std, a.min, a.max) == (e.n, e.mean, e.std, e.min, e.max)
+        vals = sorted(v for (v,) in raw.select(c).where(f"{c} IS NOT NULL").collect())
+        for p, q in ((0.25, a.q25), (0.5, a.q50), (0.75, a.q75)):
+            below = sum(v < q for v in vals)
+            assert below <= p * len(vals) + 0.01 * len(vals)
