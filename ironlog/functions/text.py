@@ -86,6 +86,7 @@ def _special_titlecase() -> dict[str, str]:
 
 
 def collapse_spaces(c) -> Column:
+    """Replace every run of white space with one space."""
     return F.regexp_replace(_col(c), f"{_space_class()}+", " ")
 
 

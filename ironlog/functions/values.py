@@ -28,6 +28,7 @@ def round_half_even(c, digits: int) -> Column:
 
 
 def year_and_decade(date_col) -> tuple[Column, Column]:
+    """Year of a date column and that year floored to a multiple of ten."""
     year = F.year(_col(date_col))
     return year, (F.floor(year / 10) * 10).cast("int")
 

@@ -65,6 +65,7 @@ def personal_records(matched: DataFrame, key: str = "request_id") -> DataFrame:
 
 
 def athlete_yearly_means(matched: DataFrame, key: str = "request_id") -> DataFrame:
+    """Mean squat, bench and deadlift per request and year, from matched rows."""
     return matched.groupBy(key, "Year").agg(
         F.avg("Best3SquatKg").alias("squat_mean"), F.avg("Best3BenchKg").alias("bench_mean"),
         F.avg("Best3DeadliftKg").alias("deadlift_mean"))
@@ -229,17 +230,20 @@ def request_country_counts(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def request_home_country(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Most frequent country of each request's rows ('Desconocido' if none)."""
     return (request_country_counts(rows, requests).groupBy("request_id")
             .agg(modal_country().alias("home_country")))
 
 
 def request_personal_records(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Best squat, bench, deadlift and total of each request, each on its own."""
     return request_country_counts(rows, requests).groupBy("request_id").agg(
         F.max("_sq").alias("pr_squat"), F.max("_bp").alias("pr_bench"),
         F.max("_dl").alias("pr_deadlift"), F.max("_tot").alias("pr_total"))
 
 
 def request_profile_summary(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Entries, active years, home country and records of each request."""
     return request_country_counts(rows, requests).groupBy("request_id").agg(
         F.sum("_n").alias("entries"), F.min("_fy").alias("first_year"),
         F.max("_ly").alias("last_year"), modal_country().alias("home_country"),
@@ -262,6 +266,7 @@ def request_yearly_means(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 def request_trend_projection(rows: DataFrame, requests: DataFrame, months: int = 6,
                              min_points: int = 3) -> DataFrame:
+    """Six-month line projection per request and lift (squat, bench, deadlift)."""
     partials = _requests_over(lift_partials(rows, TREND_LIFTS, ["NameNormalized", "Year"]),
                               requests)
     return fit_lines(partials, "request_id", months, min_points).select(
@@ -271,6 +276,7 @@ def request_trend_projection(rows: DataFrame, requests: DataFrame, months: int =
 
 def request_projected_records(rows: DataFrame, requests: DataFrame, months: int = 6,
                               min_points: int = 3) -> DataFrame:
+    """Record and a projection never below it, per request and lift (with total)."""
     partials = _requests_over(lift_partials(rows, RECORD_LIFTS, ["NameNormalized", "Year"]),
                               requests)
     return fit_lines(partials, "request_id", months, min_points).select(

@@ -78,6 +78,7 @@ def add_calendar(df: DataFrame) -> DataFrame:
 
 
 def add_age_group_detailed(df: DataFrame) -> DataFrame:
+    """``AgeGroupDetailed`` from ``Age`` (right-closed bands, age 0 null)."""
     return df.withColumn("AgeGroupDetailed", age_group_detailed())
 
 
@@ -135,6 +136,7 @@ def recode(c: Column, mapping: dict[str, str]) -> Column:
 
 
 def recode_countries(df: DataFrame, col: str = "Country") -> DataFrame:
+    """Replace country short forms (USA, UK, ...) with their full names."""
     return df.withColumn(col, recode(F.col(col), lookups.COUNTRY_ALIASES))
 
 
@@ -166,6 +168,7 @@ def standardized_columns() -> dict[str, Column]:
 
 
 def standardize_categories(df: DataFrame) -> DataFrame:
+    """Apply ``standardized_columns`` to a table."""
     return df.withColumns(standardized_columns())
 
 

@@ -36,6 +36,7 @@ def load_analysis_view(df: DataFrame, min_year: int = 2000, limit: int | None =
 
 
 def working_set(df: DataFrame, min_year: int = 2000) -> DataFrame:
+    """Clean rows from ``min_year`` on: the dashboard's working set."""
     return df.where(F.col("Year") >= min_year)
 
 
@@ -68,6 +69,7 @@ class FilterSpec:
 
 
 def apply_filters(df: DataFrame, spec: FilterSpec) -> DataFrame:
+    """Rows kept by one filter state."""
     return df.where(spec.predicate())
 
 
@@ -116,6 +118,7 @@ def dashboard_participation(rows: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def entries_by_year_sex(df: DataFrame) -> DataFrame:
+    """Rows per year and (non-null) sex."""
     return (df.where(F.col("Year").isNotNull() & F.col("Sex").isNotNull())
             .groupBy("Year", "Sex").agg(F.count(F.lit(1)).alias("rows")))
 

@@ -208,6 +208,7 @@ def name_changes(df: DataFrame) -> DataFrame:
 
 
 def age_extremes(df: DataFrame, young: float = 10, old: float = 80) -> DataFrame:
+    """Rows with an age under ``young`` and over ``old``."""
     return df.agg(F.count_if(F.col("Age") < young).alias("under_10"),
                   F.count_if(F.col("Age") > old).alias("over_80"))
 

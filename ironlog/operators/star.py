@@ -53,10 +53,12 @@ def dimension(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
 
 
 def dim_meet(df: DataFrame) -> DataFrame:
+    """Meets by name, town, state, country and date, numbered in first-seen order."""
     return dimension(df, MEET_KEYS, "MeetID").drop("_first")
 
 
 def dim_federation(df: DataFrame) -> DataFrame:
+    """Federation and parent pairs, numbered in first-seen order."""
     return dimension(df, FEDERATION_KEYS, "FederationID").drop("_first")
 
 
@@ -86,6 +88,7 @@ def fact_results(df: DataFrame, meets: DataFrame, federations: DataFrame,
 
 
 def build_star(df: DataFrame) -> dict[str, DataFrame]:
+    """The three dimensions and the fact table, as lazy DataFrames."""
     meets, feds, aths = dim_meet(df), dim_federation(df), dim_athlete(df)
     return {"dim_meet": meets, "dim_federation": feds, "dim_athlete": aths,
             "fact_results": fact_results(df, meets, feds, aths)}

@@ -27,16 +27,19 @@ _SQL_JUNK = r"[^\p{L}\p{N}_\t\n\x0B\f\r\x{85}\p{Z}''\-]"
 
 
 def sql_title(x: str) -> str:
+    """The title-case rule as a DuckDB SQL expression."""
     return (f"array_to_string(list_transform(regexp_extract_all({x}, "
             f"'({_SQL_CASED}+|{_SQL_NOT_CASED}+)'), "
             f"lambda r: upper(substring(r, 1, 1)) || lower(substring(r, 2))), '')")
 
 
 def sql_strip(x: str) -> str:
+    """Outer white-space stripping as a DuckDB SQL expression."""
     return f"regexp_replace({x}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
 
 
 def sql_normalize_name(x: str) -> str:
+    """The athlete-name rule as a DuckDB SQL expression."""
     collapsed = f"regexp_replace({sql_title(sql_strip(x))}, '{_SQL_WS}+', ' ', 'g')"
     return f"regexp_replace({collapsed}, '{_SQL_JUNK}', '', 'g')"
 

@@ -26,10 +26,12 @@ FILTER_SPECS = "filter_specs"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a named table from a data folder (lazily)."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
