@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironlog.llm import language_id, licences, quality_model, quality_rules, toxicity
-from ironlog.llm.inputs import fold, read
+from ironlog.llm import (decontamination, language_id, licences, line_dedup, packing, quality_model, quality_rules,
+                         simhash, token_store, toxicity)
+from ironlog.llm.inputs import fold, read, tokenizer_path, written
 
 DOC = F.col("doc_id")
 TEXT = F.col("text")
@@ -51,3 +52,45 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     found = read(spark, data_dir, "documents").select("doc_id", licences.licences(TEXT).alias("f"))
     return found.select("doc_id", *[f"f.{c}" for c in (
         "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")])
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Where every piece of ``docs`` lies in the training sequences, and a checksum of its ids."""
+    pieces = packing.pieces(docs, tokenizer_path("byte_bpe_50k.json"))
+    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(written(slim, "pieces"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packed(read(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written to a token store, and what reading it back gives."""
+    docs = read(spark, data_dir, "documents")
+    store = token_store.encode(docs, tokenizer_path("word_bpe_49k.json"))
+    return token_store.documents(written(store, "tokens"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.passages(docs, read(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select(
+        "row.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that stood in it or another one before."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs).select("row.*", "n_lines", "n_dropped")

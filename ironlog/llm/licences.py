@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ironlog.llm.words import words
+
 # The standard notices: words that must stand consecutively, and their label.
 NOTICES = {
     "under the mit license": "mit",
@@ -55,9 +57,6 @@ FREEDOM = {
 TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
 TERM = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
-# ASCII capitals become small letters; other ASCII characters than letters and digits, blanks.
-WORDS_ONLY = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128
-                   else 32 for c in range(256))
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, "
           "labels string, score double, places array<struct<label string, word long>>")
 
@@ -128,8 +127,8 @@ def automaton() -> ahocorasick.Automaton:
 
 def scan(text: str) -> tuple:
     """The row of RESULT for one text."""
-    words = text.encode("utf-8", "replace").translate(WORDS_ONLY).split()
-    line = " " + b" ".join(words).decode("utf-8", "replace") + " "
+    found = words(text)
+    line = " " + b" ".join(found).decode("utf-8", "replace") + " "
     places, base, labels, freedom = [], [], set(), []
     word, seen = 0, 0
     for end, (phrase, label) in automaton().iter(line):
@@ -147,7 +146,7 @@ def scan(text: str) -> tuple:
         if value is not None:
             freedom.append(value)
     at = [start for _, start in base]
-    return (len(words), len(base), min(at, default=None), max(at, default=None),
+    return (len(found), len(base), min(at, default=None), max(at, default=None),
             ",".join(sorted({b for b, _ in base})), ",".join(sorted(labels)),
             min(freedom, default=0.0), places)
 
