@@ -28,7 +28,7 @@ FAMILIES = {
     "uralic": ["et", "fi", "hu"],
 }
 # At most this many labelled documents are learned from, spread evenly over languages.
-MAX_TRAINING_ROWS = 8_000
+MAX_TRAINING_ROWS = 4_000
 # Letter sequences are hashed into this many counts.
 WIDTH = 2048
 UNDETERMINED = "und"

@@ -56,6 +56,7 @@ FREEDOM = {
 }
 TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
 TERM = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+EXPRESSION = re.compile(r"[()A-Za-z0-9.+: \t-]*")
 PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, "
           "labels string, score double, places array<struct<label string, word long>>")
@@ -73,7 +74,7 @@ def postfix(expression: str) -> list[str]:
     out: list[str] = []
     waiting: list[str] = []
     want_term = True
-    for term in TERM.findall(expression):
+    for term in TERM.findall(EXPRESSION.match(expression)[0]):
         operator = term.upper() if term.upper() in PRECEDENCE else None
         if (operator is not None or term == ")") == want_term:
             break

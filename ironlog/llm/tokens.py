@@ -14,9 +14,10 @@ from collections.abc import Iterable
 
 import numpy as np
 
-# Letters of Latin scripts, and ASCII symbols without the apostrophe (which may begin a
-# contraction): between the two, and beside digits and white space, a word always ends.
-LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Letters of Latin scripts (İ is left out: its small letter ends in a mark), and ASCII symbols
+# without the apostrophe, which may begin a contraction.  Between the two, and beside digits
+# and white space, a word always ends.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 SYMBOLS = r"!-&(-/:-@\[-`{-~"
 # White space as Unicode defines it; Python's own class has four control characters more.
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -109,9 +109,11 @@ class Voters:
         return sorted(fired)
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
+def label_model(votes: np.ndarray, labels: np.ndarray, count: np.ndarray,
+                rounds: int = 10) -> np.ndarray:
     """Posterior probability of toxicity per row of ``votes`` (rows by voters, 0 or 1).
 
+    ``count`` tells how many texts voted alike.
     Expectation-maximisation over firing rates per class; a voter that doesn't fire
     abstains.  A voter that fires together
     with others within a class counts less, by the sum of its correlations, so that a
@@ -119,30 +121,32 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.n
     given = np.where(labels > 0.5, LABEL_TRUST, -LABEL_TRUST)
     toxic = 1 / (1 + np.exp(-given))
     for _ in range(rounds):
-        rate, centred = [], np.empty_like(votes)
-        for weight in (1 - toxic, toxic):
-            rate.append((votes.T @ weight + 0.5) / (weight.sum() + 1))
+        rate = [(votes.T @ weight + 0.5) / (weight.sum() + 1)
+                for weight in (count * (1 - toxic), count * toxic)]
         centred = votes - np.outer(1 - toxic, rate[0]) - np.outer(toxic, rate[1])
+        centred *= np.sqrt(count)[:, None]
         spread = np.sqrt((centred ** 2).sum(axis=0)) + 1e-9
         together = (centred.T @ centred) / np.outer(spread, spread)
         trust = 1 / np.maximum(1.0, np.where(together > CORRELATED, together, 0).sum(axis=0))
         fires = trust * np.log(rate[1] / rate[0])
-        prior = np.log((toxic.sum() + 1) / ((1 - toxic).sum() + 1))
+        prior = np.log((count @ toxic + 1) / (count @ (1 - toxic) + 1))
         logit = prior + votes @ fires + given
         toxic = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return toxic
 
 
-def fit_logistic(x: np.ndarray, target: np.ndarray, ridge: float = 0.02,
+def fit_logistic(x: np.ndarray, target: np.ndarray, count: np.ndarray, ridge: float = 0.02,
                  rounds: int = 15) -> np.ndarray:
-    """Weights of a ridge logistic regression on soft targets, intercept last (Newton)."""
+    """Weights of a ridge logistic regression on soft targets, intercept last (Newton).
+
+    Each row stands for ``count`` texts."""
     x = np.hstack([x, np.ones((len(x), 1))])
     w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[-1] = 1e-6
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - target) + penalty * w
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+        slope = x.T @ (count * (p - target)) + penalty * w
+        curve = (x * (count * p * (1 - p))[:, None]).T @ x + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-6:
@@ -189,19 +193,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column,
             yield pd.DataFrame({"votes": [votes(t) for t in batch["text"]],
                                 "label": batch["label"]})
 
-    rows = sample.mapInPandas(vote, "votes array<int>, label double").toPandas()
+    # Most texts vote alike; one row stands for all of them, in a fixed order, so that
+    # sums and with them the scores repeat exactly.
+    rows = (sample.mapInPandas(vote, "votes array<int>, label double").groupBy("votes", "label")
+            .count().orderBy("votes", "label").collect())
     sample.unpersist()
-    # A fixed order, so that sums and with them the scores repeat exactly.
-    rows = rows.assign(key=[(tuple(v), t) for v, t in zip(rows["votes"], rows["label"])]
-                       ).sort_values("key") if len(rows) else rows
     x = np.zeros((len(rows), Voters(lexicon).n))
-    for i, fired in enumerate(rows["votes"]):
-        x[i, fired] = 1.0
-    y = rows["label"].to_numpy(dtype=float)
+    for i, row in enumerate(rows):
+        x[i, row["votes"]] = 1.0
+    y = np.array([row["label"] for row in rows], dtype=float)
+    count = np.array([row["count"] for row in rows], dtype=float)
     if not lexicon:
-        share = (y.sum() + 0.5) / (len(y) + 1)
+        share = (count @ y + 0.5) / (count.sum() + 1)
         return ToxicityModel([], np.zeros(x.shape[1]), float(np.log(share / (1 - share))))
-    w = fit_logistic(x, label_model(x, y))
+    w = fit_logistic(x, label_model(x, y, count), count)
     return ToxicityModel(lexicon, w[:-1], float(w[-1]))
 
 
