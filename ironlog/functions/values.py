@@ -16,7 +16,7 @@ def strict_date(c) -> Column:
     """A date only for text that is exactly ``yyyy-MM-dd`` and names a real day;
     anything else (``2003-02-30``, ``2016-6-5``, ``03/14/2012``) is null."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(text, "yyyy-MM-dd"))
 
 
@@ -92,12 +92,12 @@ def weight_class_sort_key(c="WeightClassKg") -> Column:
     when the rest is not a number."""
     text = F.regexp_replace(F.regexp_replace(_col(c), r"kg|\+", ""), ",", ".")
     text = F.regexp_replace(text, r"^(?U)\s+|(?U)\s+$", "")
-    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), text.try_cast("double"))
 
 
 def is_standard_weight_class(c="WeightClassKg") -> Column:
     """Digits, optionally '.' and digits, optionally a final '+'."""
-    return _col(c).rlike(r"^[0-9]+(\.[0-9]+)?\+?$")
+    return _col(c).rlike(r"^[0-9]+(\.[0-9]+)?\+?\z")
 
 
 def positive_share_pct(cols) -> Column:

@@ -206,6 +206,12 @@ def attempt_success_rates(df: DataFrame) -> DataFrame:
 # range: the work no longer multiplies an athlete's rows by the number of times
 # that athlete is requested.
 
+def _requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of requested athletes only, so that nobody else's are aggregated."""
+    names = requests.select(F.col("athlete_name").alias("NameNormalized")).distinct()
+    return rows.join(names, "NameNormalized", "left_semi")
+
+
 def _requests_over(partials: DataFrame, requests: DataFrame,
                    key: str = "NameNormalized") -> DataFrame:
     req = requests.select("request_id", F.col("athlete_name").alias("_name"),
@@ -218,7 +224,7 @@ def _requests_over(partials: DataFrame, requests: DataFrame,
 def request_country_counts(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Per (request, Country): rows, year range and best lifts — the shape
     ``country_counts(..., years=True, records=True)`` gives from matched rows."""
-    partials = rows.groupBy("NameNormalized", "Year", "Country").agg(
+    partials = _requested(rows, requests).groupBy("NameNormalized", "Year", "Country").agg(
         F.count(F.lit(1)).alias("_n"), F.max("Best3SquatKg").alias("_sq"),
         F.max("Best3BenchKg").alias("_bp"), F.max("Best3DeadliftKg").alias("_dl"),
         F.max("TotalKg").alias("_tot"))
@@ -255,7 +261,7 @@ def request_yearly_means(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Mean lifts per request and year from per-(athlete, year) sums and counts."""
     lifts = [("squat", "Best3SquatKg"), ("bench", "Best3BenchKg"),
              ("deadlift", "Best3DeadliftKg")]
-    partials = rows.groupBy("NameNormalized", "Year").agg(*[
+    partials = _requested(rows, requests).groupBy("NameNormalized", "Year").agg(*[
         x for name, col in lifts
         for x in (F.sum(col).alias(f"_s_{name}"), F.count(col).alias(f"_c_{name}"))])
     per = _requests_over(partials, requests)
@@ -267,8 +273,8 @@ def request_yearly_means(rows: DataFrame, requests: DataFrame) -> DataFrame:
 def request_trend_projection(rows: DataFrame, requests: DataFrame, months: int = 6,
                              min_points: int = 3) -> DataFrame:
     """Six-month line projection per request and lift (squat, bench, deadlift)."""
-    partials = _requests_over(lift_partials(rows, TREND_LIFTS, ["NameNormalized", "Year"]),
-                              requests)
+    partials = _requests_over(lift_partials(_requested(rows, requests), TREND_LIFTS,
+                                            ["NameNormalized", "Year"]), requests)
     return fit_lines(partials, "request_id", months, min_points).select(
         "request_id", "lift", "points", "last_date", "start_value", "target_date",
         "projected_value")
@@ -277,8 +283,8 @@ def request_trend_projection(rows: DataFrame, requests: DataFrame, months: int =
 def request_projected_records(rows: DataFrame, requests: DataFrame, months: int = 6,
                               min_points: int = 3) -> DataFrame:
     """Record and a projection never below it, per request and lift (with total)."""
-    partials = _requests_over(lift_partials(rows, RECORD_LIFTS, ["NameNormalized", "Year"]),
-                              requests)
+    partials = _requests_over(lift_partials(_requested(rows, requests), RECORD_LIFTS,
+                                            ["NameNormalized", "Year"]), requests)
     return fit_lines(partials, "request_id", months, min_points).select(
         "request_id", "lift", "record",
         F.greatest(F.col("projected_value"), F.col("record")).alias("projection"))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ironlog.functions import lookups
-from ironlog.operators.joins import broadcast_if_small
 from ironlog.functions.text import fold_accents, normalize_name, strip_unicode, title_case
 from ironlog.functions.values import (age_group, age_group_detailed, equipment_family,
                                       relative_strength, strict_date, weight_class,
@@ -115,13 +114,11 @@ def collapse_rare(df: DataFrame, col: str = "Country", min_count: int = 5) -> Da
 def add_continent(df: DataFrame, lookup: DataFrame, col: str = "Country") -> DataFrame:
     """``Continent`` from an exact, case-sensitive country match; 'Desconocido' when none.
 
-    The lookup is a list of countries; it is broadcast after a row-count check
-    (a plain join beyond the bound).  A country listed twice keeps the smallest
-    of its continents.
+    A country listed twice keeps the smallest of its continents.
     """
     lk = (lookup.groupBy(F.col("Country").alias("_lk_country"))
           .agg(F.min("Continent").alias("_lk_continent")))
-    joined = df.join(broadcast_if_small(lk), df[col] == lk["_lk_country"], "left")
+    joined = df.join(lk, df[col] == lk["_lk_country"], "left")
     return (joined.withColumn("Continent", F.coalesce(F.col("_lk_continent"),
                                                       F.lit(lookups.NOT_KNOWN)))
             .drop("_lk_country", "_lk_continent"))
@@ -213,7 +210,7 @@ def cleaning_funnel(raw: DataFrame, exclude=lookups.DEFAULT_AGE_CLASS_EXCLUDE) -
         removed = prev - F.col(f"s{i}")
         steps.append(F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"),
                               F.col(f"s{i}").alias("rows"), removed.alias("removed"),
-                              (removed * 100.0 / prev).alias("removed_pct")))
+                              F.try_divide(removed * 100.0, prev).alias("removed_pct")))
     return wide.select(F.inline(F.array(*steps)))
 
 

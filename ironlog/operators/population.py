@@ -150,7 +150,7 @@ def category_share(df: DataFrame, col: str = "Sex") -> DataFrame:
 
 
 def _number_or_null(c: Column) -> Column:
-    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), c.try_cast("double"))
 
 
 def country_summary(df: DataFrame) -> DataFrame:

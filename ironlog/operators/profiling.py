@@ -70,7 +70,7 @@ def key_column_completeness(df: DataFrame, expected: Iterable[str] = EXPECTED_KE
         if c in present:
             rows.append(F.struct(F.lit(c).alias("column_name"), F.lit(True).alias("present"),
                                  F.col(c).alias("null_count"),
-                                 (F.col(c) * 100.0 / F.col("_rows")).alias("null_pct")))
+                                 F.try_divide(F.col(c) * 100.0, F.col("_rows")).alias("null_pct")))
         else:
             rows.append(F.struct(F.lit(c).alias("column_name"), F.lit(False).alias("present"),
                                  F.lit(None).cast("bigint").alias("null_count"),
@@ -218,7 +218,7 @@ def load_coverage(df: DataFrame, min_year: int = 2000) -> DataFrame:
     out = df.agg(F.count_if(F.col("Year") >= min_year).alias("loaded_rows"),
                  F.count(F.lit(1)).alias("total_rows"))
     return out.withColumn("coverage_pct",
-                          F.col("loaded_rows") * 100.0 / F.col("total_rows"))
+                          F.try_divide(F.col("loaded_rows") * 100.0, F.col("total_rows")))
 
 
 def young_heavy_results(df: DataFrame, max_age: float = 15, min_total: float = 300) -> DataFrame:

@@ -13,29 +13,32 @@ state still gets one non-null MeetID.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironlog.schema import ATHLETE_KEYS, FACT_COLUMNS, FEDERATION_KEYS, MEET_KEYS
 
-TARGET_BUCKETS = 4096
+TARGET_BUCKETS = 1024
 
 
 def dense_first_seen_ids(firsts: DataFrame, order_col: str, id_col: str,
                          target_buckets: int = TARGET_BUCKETS) -> DataFrame:
     """Add ``id_col`` = 1 + the rank of ``order_col`` (unique long values).
 
-    The order column's range is split into at most ``target_buckets`` equal
-    buckets; bucket sizes are counted (one row per bucket), turned into starting
+    The rows are cut at quantiles of the order column into at most ``target_buckets``
+    buckets of about equal size, whatever gaps its values have; bucket sizes are counted (one row per bucket), turned into starting
     offsets, broadcast (size bounded by ``target_buckets``) and added to a
     row_number computed within each bucket.
     """
-    bounds = firsts.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return firsts.withColumn(id_col, F.lit(None).cast("bigint"))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // target_buckets))
-    bucketed = firsts.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)))
+    placed = firsts.withColumn("_place", F.col(order_col).cast("double"))
+    cuts = placed.approxQuantile("_place", [i / target_buckets for i in range(1, target_buckets)],
+                                 0.25 / target_buckets)
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    if len(splits) == 2:
+        splits.insert(1, 0.0)
+    bucketed = Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket").transform(
+        placed).drop("_place")
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_bucket", (F.sum("_size").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))

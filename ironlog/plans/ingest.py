@@ -10,7 +10,8 @@ from ironlog.schema import RAW_NAMES
 from ironlog.session import fresh_output_dir
 from ironlog.sources import archives as Ar
 from ironlog.sources.sinks import publish_table
-from ironlog.sources.tables import ARCHIVE_LINES, CLEAN_RESULTS, read_table
+from ironlog.operators.cleaning import clean_results
+from ironlog.sources.tables import ARCHIVE_LINES, CLEAN_RESULTS, CONTINENTS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +22,13 @@ def ingest_archives_to(spark: SparkSession, lines: DataFrame, target: str,
     an existing table is kept and the work skipped) and return the table.
 
     Archives without a marker member are written, as a report table, to
-    ``<target>_without_marker`` in the same run."""
-    if Ar.write_once(Ar.ingest_archive_lines(lines, marker), target):
-        report = target.rstrip("/") + "_without_marker"
+    ``<target>_without_marker`` before it, unless that report is there already."""
+    report = target.rstrip("/") + "_without_marker"
+    if not Ar.table_exists(spark, report):
         Ar.archives_without_marker(lines, marker).write.mode("ignore").parquet(report)
         log.info("archives without a '%s' CSV member are listed in %s", marker, report)
+    if not Ar.table_exists(spark, target):
+        Ar.write_once(Ar.ingest_archive_lines(lines, marker), target)
     return spark.read.parquet(target)
 
 
@@ -50,3 +53,15 @@ def publish_results_by_year(spark: SparkSession, data_dir: str, target: str | No
 PUBLISH_RESULTS_BY_YEAR_SQL = """
 SELECT row_id, NameNormalized, Date, Year, TotalKg, Federation, Country FROM published_results
 """
+
+
+def refresh_published_results(spark: SparkSession, data_dir: str, raw_target: str | None = None,
+                              target: str | None = None) -> DataFrame:
+    """From export archives to the published table in one run: ingest, clean, deduplicate,
+    publish by year; returns what the published table holds afterwards."""
+    raw_target = raw_target or fresh_output_dir(spark, "raw")
+    target = target or fresh_output_dir(spark, "published")
+    lines = read_table(spark, data_dir, ARCHIVE_LINES)
+    raw = ingest_archives_to(spark, lines, raw_target)
+    publish_table(clean_results(raw, read_table(spark, data_dir, CONTINENTS)), target)
+    return spark.read.parquet(target).drop("row_id")

@@ -40,7 +40,7 @@ def archives_without_marker(lines: DataFrame, marker: str = DEFAULT_MARKER) -> D
 
 
 def _strip_cr(c):
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def _header_width(lines: DataFrame) -> int:
@@ -143,24 +143,35 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 ARCHIVE_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
 
 
-def _zip_lines(batches):
-    """Arrow batches of (path, content) to batches of archive lines.  Members
-    are read line by line, so only one archive's bytes are held at a time."""
+def archive_name(path: str, root: str) -> str:
+    """An archive's path below ``root``, so that equal file names in different
+    folders stay apart; the file name if ``root`` is a pattern or the file itself."""
+    folder = root.partition(":")[2] if "://" in root or root.startswith("file:") else root
+    below = path.partition("/" + folder.strip("/") + "/")[2]
+    return below or path.rsplit("/", 1)[-1]
+
+
+def _zip_lines(batches, root):
+    """Arrow batches of (path, content) to batches of archive lines.  Archives are
+    taken one at a time and their members line by line.  A member that is not a CSV
+    file is only listed, by an empty line 0: it may hold anything, images included."""
     import io
-    import os as _os
     import zipfile
 
     import pyarrow as pa
 
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            name = _os.path.basename(path)
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            name = archive_name(path, root)
+            with zipfile.ZipFile(io.BytesIO(batch.column("content")[i].as_py())) as zf:
                 for member in sorted(zf.namelist()):
                     if member.endswith("/"):
                         continue
+                    if not member.endswith(".csv"):
+                        yield pa.RecordBatch.from_pydict({
+                            "archive_name": [name], "member_name": [member], "line_no": [0],
+                            "line": [""]})
+                        continue
                     rows = {"archive_name": [], "member_name": [], "line_no": [], "line": []}
                     with zf.open(member) as fh:
                         for no, raw in enumerate(io.TextIOWrapper(fh, encoding="utf-8",
@@ -185,4 +196,4 @@ def read_archive_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> D
     a member's carriage returns are kept for the ingest to strip."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True).load(path).select("path", "content"))
-    return files.mapInArrow(_zip_lines, ARCHIVE_LINES_SCHEMA)
+    return files.mapInArrow(lambda batches: _zip_lines(batches, path), ARCHIVE_LINES_SCHEMA)

@@ -12,14 +12,16 @@ def publish_table(df: DataFrame, target: str, partition_col: str = "Year",
     A static overwrite drops every old partition, so years missing from the new
     data disappear; the schema is taken from the data.  The overwrite is forced
     to static mode even if the session defaults to dynamic partition overwrite.
+    Rows are gathered by partition first, so a small year is one file and a large
+    one several of about equal size.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).format(fmt).save(target))
 
 
 def publish_as_table(df: DataFrame, table: str, partition_col: str = "Year") -> None:
     """The same replacement into a catalog table."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).saveAsTable(table))
 
 

@@ -8,6 +8,7 @@ Reads are lazy, so the scans only fetch the columns and row groups a job uses
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +42,20 @@ def read_results_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered result CSV files into the typed raw columns.
-
-    Every field is read as text and bound by header name (an explicit schema
-    would bind by position); missing-value tokens become null, numeric columns
-    are cast with ``try_cast`` (bad text becomes null), and listed columns the
-    files lack are null.  Other columns pass through as text."""
-    text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("escape", '"').csv(path))
+    """Read headered result CSV files into the typed raw columns and a ``row_id``.
+
+    Each file is bound by its own header, so column orders may differ.  Every
+    field is read as text; missing-value tokens become null, numeric columns are
+    cast with ``try_cast`` (bad text becomes null), and listed columns the files
+    lack are null.  Other columns pass through as text.  ``row_id`` is unique and
+    rises by file name, then by place in the file.  Fields may hold line breaks,
+    so a file is read by one task."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .select("path").orderBy("path").collect())
+    reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("multiLine", True).option("escape", '"'))
+    text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [reader.csv(f["path"]) for f in files])
     present = set(text.columns)
     cols = []
     for name, typ in RAW_COLUMNS:
@@ -57,5 +64,5 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
         else:
             value = F.lit(None).cast("string")
         cols.append((value.try_cast("double") if typ == "double" else value).alias(name))
-    extra = [F.col(c) for c in text.columns if c not in {n for n, _ in RAW_COLUMNS}]
-    return text.select(*cols, *extra)
+    extra = [F.col(c) for c in text.columns if c not in {"row_id", *(n for n, _ in RAW_COLUMNS)}]
+    return text.select(F.monotonically_increasing_id().alias("row_id"), *cols, *extra)

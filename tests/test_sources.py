@@ -18,7 +18,7 @@ def test_csv_binds_by_header_and_nulls_tokens(spark):
         fh.write('512.5,Ana Lee,Open,"Spring, Open",NA\n')
         fh.write('abc,"Li ""Jr""",,None,23.5\n')
     df = read_results_csv(spark, folder)
-    assert df.columns[:len(RAW_NAMES)] == RAW_NAMES and "Division" in df.columns
+    assert df.columns[:len(RAW_NAMES) + 1] == ["row_id", *RAW_NAMES] and "Division" in df.columns
     rows = sorted(df.collect(), key=lambda r: r.Name)
     assert (rows[0].Name, rows[0].TotalKg, rows[0].MeetName, rows[0].Age) == (
         "Ana Lee", 512.5, "Spring, Open", None)
@@ -37,7 +37,7 @@ def test_zip_archives_to_lines_and_rows(spark):
     lines = read_archive_lines(spark, folder)
     got = sorted((r.archive_name, r.member_name, r.line_no, r.line) for r in lines.collect())
     assert got == [
-        ("export-1.zip", "export/README.txt", 1, "Made up for the test."),
+        ("export-1.zip", "export/README.txt", 0, ""),
         ("export-1.zip", "export/entries-1.csv", 1, "Name,TotalKg\r"),
         ("export-1.zip", "export/entries-1.csv", 2, "Ana,300\r"),
         ("export-1.zip", "export/entries-1.csv", 3, "Bo,NA\r"),
