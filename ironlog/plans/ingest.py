@@ -11,7 +11,8 @@ from ironlog.session import fresh_output_dir
 from ironlog.sources import archives as Ar
 from ironlog.sources.sinks import publish_table
 from ironlog.operators.cleaning import clean_results
-from ironlog.sources.tables import ARCHIVE_LINES, CLEAN_RESULTS, CONTINENTS, read_table
+from ironlog.sources.tables import ARCHIVE_LINES, CLEAN_RESULTS, CONTINENTS, read_table, table_path
+from ironlog.streaming.archives import read_ingested, start_archive_stream
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,16 @@ def ingest_result_archives(spark: SparkSession, data_dir: str, target: str | Non
     return out.select("archive_name", "line_no", *RAW_NAMES)
 
 
+def stream_result_archives(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The raw table after streaming all archive lines that are there.
+
+    Calling it again with the same ``run_dir`` ingests only lines that arrived since."""
+    run_dir = run_dir or fresh_output_dir(spark, "archive-stream")
+    target = f"{run_dir}/raw"
+    start_archive_stream(spark, table_path(data_dir, ARCHIVE_LINES), target, run_dir).awaitTermination()
+    return read_ingested(spark, target).select("archive_name", "line_no", *RAW_NAMES)
+
+
 def publish_results_by_year(spark: SparkSession, data_dir: str, target: str | None = None
                             ) -> DataFrame:
     """Publish the clean results partitioned by Year, replacing the whole target,

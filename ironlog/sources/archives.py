@@ -43,54 +43,40 @@ def _strip_cr(c):
     return F.regexp_replace(c, r"\r\z", "")
 
 
-def _header_width(lines: DataFrame) -> int:
-    """An upper bound on the number of header fields of any CSV member (commas
-    inside quotes only raise it): one single-stage aggregate over first lines."""
-    firsts = lines.where((F.col("line_no") == 1) & F.col("member_name").endswith(".csv"))
-    row = firsts.agg(F.max(F.size(F.split(F.col("line"), ",", -1))).alias("w")).first()
+def csv_width(lines: DataFrame) -> int:
+    """An upper bound on the number of fields of any given CSV line (commas inside
+    quotes only raise it), from one aggregate."""
+    row = lines.agg(F.max(F.size(F.split(F.col("line"), ",", -1))).alias("w")).first()
     return int(row["w"] or 1)
 
 
-def parse_member_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+def split_fields(lines: DataFrame, width: int) -> DataFrame:
+    """(archive_name, member_name, line_no, fields): each CSV line as up to ``width`` texts.
+
+    A line is parsed once: ``from_csv`` runs inside a generator (``inline`` of a
+    one-element array), which Catalyst does not copy into every column read from it."""
+    names = [f"f{i}" for i in range(width)]
+    keep = ["archive_name", "member_name", "line_no"]
+    parsed = lines.select(*keep, F.inline(F.array(F.from_csv(
+        _strip_cr(F.col("line")), ", ".join(f"{n} string" for n in names),
+        {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}))))
+    return parsed.select(*keep, F.inline(F.array(F.struct(F.array(*names).alias("fields")))))
+
+
+def bind_fields(split: DataFrame, chosen: DataFrame) -> DataFrame:
     """Typed raw rows (archive_name, member_name, line_no, the raw columns) of the
     chosen members.
 
-    Each line is parsed once: ``from_csv`` runs inside a generator (``inline`` of
-    a one-element array), which Catalyst does not inline into the many columns
-    read from it.  Each header is parsed once too, and the position of every raw
-    column in it is looked up in the (small) headers table, so a record only
-    picks fields by position."""
-    picked = lines.join(chosen, ["archive_name", "member_name"], "left_semi")
-    picked = picked.withColumn("line", _strip_cr(F.col("line")))
-    header_lines = (picked.where(F.col("line_no") == 1)
-                    .select("archive_name", "member_name", F.col("line").alias("_header_line")))
-    width = _header_width(lines)
-    fields = [f"f{i}" for i in range(width)]
-    csv_schema = ", ".join(f"{f} string" for f in fields)
-    opts = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
-
-    def parsed_once(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
-        return df.select(*keep, F.inline(F.array(F.from_csv(F.col(text), csv_schema, opts))))
-
-    headers = parsed_once(header_lines, "_header_line", ["archive_name", "member_name"])
-    headers = headers.select("archive_name", "member_name", F.inline(F.array(F.struct(
-        F.array(*[F.col(f) for f in fields]).alias("_names")))))
-    headers = headers.select("archive_name", "member_name", *[
-        F.array_position(F.col("_names"), F.lit(name)).cast("int").alias(f"_p_{name}")
+    The place of every raw column in a member's header (line 1) is looked up once
+    per member; a record then only picks fields by place."""
+    picked = split.join(chosen, ["archive_name", "member_name"], "left_semi")
+    headers = picked.where(F.col("line_no") == 1).select("archive_name", "member_name", *[
+        F.array_position("fields", F.lit(name)).cast("int").alias(f"_p_{name}")
         for name, _ in RAW_COLUMNS])
-
-    keep = ["archive_name", "member_name", "line_no"]
-    records = parsed_once(picked.where(F.col("line_no") > 1), "line", keep)
-    # The fields as one array column, built once per record behind a generator so
-    # each output column below is a cheap lookup on an attribute.
-    records = records.select(*keep, F.inline(F.array(F.struct(
-        F.array(*[F.col(f) for f in fields]).alias("_values")))))
-    records = records.join(headers, ["archive_name", "member_name"])
-    values = F.col("_values")
+    records = picked.where(F.col("line_no") > 1).join(headers, ["archive_name", "member_name"])
     cols = []
     for name, typ in RAW_COLUMNS:
-        pos = F.col(f"_p_{name}")
-        raw = F.when(pos > 0, F.element_at(values, F.greatest(pos, F.lit(1))))
+        raw = F.get("fields", F.when(F.col(f"_p_{name}") > 0, F.col(f"_p_{name}") - 1))
         value = F.when(~raw.isin(*MISSING_TOKENS), raw)
         if typ == "double":
             value = value.try_cast("double")
@@ -98,6 +84,12 @@ def parse_member_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     return records.select("archive_name", "member_name", "line_no", *cols)
 
 
+def parse_member_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Typed raw rows of the chosen members of a table of archive lines."""
+    picked = lines.join(chosen, ["archive_name", "member_name"], "left_semi")
+    return bind_fields(split_fields(picked, csv_width(picked.where("line_no = 1"))), chosen)
+
+
 def with_source_row_id(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     """A unique row_id in source order: the archive's rank by name in the high
     bits and the line number in the low bits.  The ranking window runs over the

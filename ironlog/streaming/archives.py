@@ -1,21 +1,15 @@
 """Incremental archive ingest with Structured Streaming.
 
 Archive lines arrive as Parquet files in a landing folder, in any order: a
-member's header may arrive after some of its records, and a better marker
-member may arrive after another was already ingested.  Each micro-batch
-
-1. stores its lines in a line store, partitioned by archive and written under
-   the batch id (a re-run of the same batch after a failure overwrites its own
-   folder, so it is idempotent);
-2. re-reads every stored line of the archives the batch touched (partition
-   pruning on archive name), dropping repeated copies of a line;
-3. parses those archives with the same code as the batch ingest;
-4. replaces exactly those archives' partitions of the raw table (dynamic
-   partition overwrite).
-
-So every archive's rows appear exactly once in the raw table however often the
-query stops and restarts, and the final table equals the batch ingest of all
-lines.  Progress lives in the checkpoint folder.
+member's header may arrive after some of its records, and a better marker member
+after another one.  Each micro-batch therefore only splits its own CSV lines into
+fields and appends them, under its batch id; a batch that runs again after a
+failure replaces its own folder.  Which member an archive's rows come from, and
+which column a field belongs to, is decided when the table is read.
+
+So every line is parsed once, nothing stored is rewritten, and the table always
+equals the batch ingest of the lines that have arrived, however often the query
+stops and restarts.
 """
 
 from __future__ import annotations
@@ -30,60 +24,44 @@ from ironlog.schema import RAW_NAMES
 from ironlog.sources import archives as Ar
 
 LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
-LINE_KEY = ["archive_name", "member_name", "line_no"]
-
-
-def _archive_row_id(df: DataFrame) -> DataFrame:
-    """A row_id from the archive name (hashed, high bits) and the line number: it
-    needs no global ranking, so each archive can be (re)written on its own."""
-    high = F.pmod(F.xxhash64("archive_name"), F.lit(1 << 31))
-    return df.withColumn("row_id", F.shiftleft(high, Ar.LINE_BITS) + F.col("line_no"))
+FIELDS_SCHEMA = "archive_name string, member_name string, line_no bigint, fields array<string>"
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str,
-                 target_dir: str, marker: str = Ar.DEFAULT_MARKER) -> None:
-    """Process one micro-batch of archive lines (see the module notes)."""
-    batch_dir = os.path.join(store_dir, f"batch_id={batch_id}")
-    (batch.select(*LINE_KEY, "line").write.mode("overwrite").partitionBy("archive_name")
-     .parquet(batch_dir))
-    touched = [r["archive_name"] for r in
-               spark.read.parquet(batch_dir).select("archive_name").distinct().collect()]
-    if not touched:
-        return
-    stored = (spark.read.parquet(store_dir).where(F.col("archive_name").isin(touched))
-              .select(*LINE_KEY, "line").dropDuplicates(LINE_KEY))
-    chosen = Ar.marker_members(stored, marker)
-    parsed = _archive_row_id(Ar.parse_member_lines(stored, chosen))
-    (parsed.select("row_id", "line_no", *RAW_NAMES, "archive_name")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive_name").parquet(target_dir))
+def append_batch(batch: DataFrame, batch_id: int, target_dir: str) -> None:
+    """Store the fields of one micro-batch's CSV lines under its batch id."""
+    lines = batch.where(F.col("member_name").endswith(".csv"))
+    (Ar.split_fields(lines, Ar.csv_width(lines)).write.mode("overwrite")
+     .parquet(os.path.join(target_dir, f"batch_id={batch_id}")))
 
 
 def start_archive_stream(spark: SparkSession, landing_dir: str, target_dir: str,
-                         work_dir: str, marker: str = Ar.DEFAULT_MARKER,
-                         available_now: bool = True, max_files_per_trigger: int | None = None
-                         ) -> StreamingQuery:
+                         work_dir: str, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest stream from ``landing_dir`` into ``target_dir``.
 
-    ``work_dir`` holds the stream checkpoint and the line store; keep it on
-    shared storage and reuse it to resume.  With ``available_now`` the query
-    processes what has landed and stops; otherwise it keeps running."""
+    ``work_dir`` holds the stream's checkpoint; keep it on shared storage and reuse
+    it to resume.  With ``available_now`` the query processes what has landed and
+    stops; otherwise it keeps running."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing_dir)
-    store_dir = os.path.join(work_dir, "lines")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, batch_id, store_dir, target_dir, marker)
-
-    writer = (lines.writeStream.foreachBatch(per_batch)
+    writer = (reader.parquet(landing_dir).writeStream
+              .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, target_dir))
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The raw table the stream maintains."""
-    return spark.read.parquet(target_dir)
+def read_ingested(spark: SparkSession, target_dir: str, marker: str = Ar.DEFAULT_MARKER) -> DataFrame:
+    """The typed raw table of all lines that have arrived; repeated lines count once.
+
+    ``row_id`` comes from a hash of the archive's name and the line number, so it
+    stays the same as archives arrive."""
+    split = (spark.read.schema(FIELDS_SCHEMA).parquet(target_dir)
+             .select("archive_name", "member_name", "line_no", "fields")
+             .dropDuplicates(["archive_name", "member_name", "line_no"]))
+    rows = Ar.bind_fields(split, Ar.marker_members(split, marker))
+    high = F.pmod(F.xxhash64("archive_name"), F.lit(1 << 31))
+    return rows.select((F.shiftleft(high, Ar.LINE_BITS) + F.col("line_no")).alias("row_id"),
+                       "archive_name", "line_no", *RAW_NAMES)

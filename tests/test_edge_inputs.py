@@ -15,6 +15,7 @@ from ironlog.plans.ingest import refresh_published_results
 from ironlog.sources.archives import ingest_archive_lines, read_archive_lines
 from ironlog.sources.sinks import publish_table
 from ironlog.sources.tables import read_results_csv
+from ironlog.streaming.archives import LINES_SCHEMA, read_ingested, start_archive_stream
 
 
 @pytest.fixture
@@ -105,3 +106,18 @@ def test_refresh_from_archives_to_the_published_table(spark, sf_small):
     assert found.count() > 0 and found.groupBy("archive_name", "line_no").count().where("count > 1").count() == 0
     assert found.groupBy("NameNormalized", "Date", "Federation").count().where("count > 1").count() == 0
     assert found.where("TotalKg < 50 OR TotalKg > 1500 OR AgeClass IS NULL OR Year <> year(Date)").count() == 0
+
+
+def test_stream_takes_a_better_member_that_arrives_late(spark):
+    run = tempfile.mkdtemp(prefix="late-")
+    landing, target, work = (os.path.join(run, p) for p in ("landing", "raw", "work"))
+    waves = [[("007", "entries-2.csv", 1, "Name"), ("007", "entries-2.csv", 2, "Ana"),
+              ("b", "entries-2.csv", 2, "Bo")],
+             [("007", "entries-1.csv", 1, "Name"), ("b", "entries-2.csv", 1, "Name\r\r")],
+             [("b", "entries-1.csv", 2, "5,Cy"), ("b", "entries-1.csv", 1, "TotalKg,Name")]]
+    seen = []
+    for wave in waves:
+        spark.createDataFrame(wave, LINES_SCHEMA).write.mode("append").parquet(landing)
+        start_archive_stream(spark, landing, target, work).awaitTermination()
+        seen.append({(r.archive_name, r.line_no, r.Name) for r in read_ingested(spark, target).collect()})
+    assert seen == [{("007", 2, "Ana")}, {("b", 2, None)}, {("b", 2, "Cy")}]
