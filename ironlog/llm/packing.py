@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ironlog.llm.tokens import WordTokenizer, batches_of
+from ironlog.llm.tokens import batches_of, word_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -37,7 +37,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         for batch in batches:
             for rows in batches_of(list(zip(*(c.to_pylist() for c in batch.columns)))):
                 out: list[tuple] = []

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironlog.llm.tokens import WordTokenizer, batches_of
+from ironlog.llm.tokens import batches_of, word_tokenizer
 
 END_ID = 2
 # A block is closed once it has this many ids; a document is never divided.
@@ -27,6 +27,8 @@ MAX_ROUNDS = 10
 # this many different pairs.
 MIN_COUNT = 24
 RULES_PER_ROUND = 2_000
+# Rounds end once one shortens the sequence by less than this share.
+LEAST_GAIN = 0.01
 BLOCKS = pa.schema([
     ("shard", pa.int32()), ("block", pa.int32()), ("n_tokens", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())),
@@ -34,6 +36,10 @@ BLOCKS = pa.schema([
     ("spans", pa.list_(pa.int32())), ("symbols", pa.list_(pa.int32()))])
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+
+
 def compress(ids: np.ndarray, closing: int) -> tuple[int, np.ndarray, np.ndarray]:
     """First rule's symbol, rules (two symbols each) and the shortened sequence.
 
@@ -55,7 +61,10 @@ def compress(ids: np.ndarray, closing: int) -> tuple[int, np.ndarray, np.ndarray
             break
         often = np.sort(often[np.argsort(-counts[often], kind="stable")[:RULES_PER_ROUND]])
         chosen = ordered[starts[often]]
-        place = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        # A small table finds each place's pair; of two pairs in one slot, one waits a round.
+        slots = np.zeros(1 << 16, dtype=np.int64)
+        slots[_slot(chosen)] = np.arange(len(chosen))
+        place = slots[_slot(pairs)]
         weight = np.where(chosen[place] == pairs, counts[often][place], 0)
         # Of overlapping pairs the heavier stays, of equally heavy ones the first.
         won = (weight > np.r_[0, weight[:-1]]) & (weight >= np.r_[weight[1:], 0])
@@ -69,6 +78,8 @@ def compress(ids: np.ndarray, closing: int) -> tuple[int, np.ndarray, np.ndarray
         seq = seq[keep]
         rules.append(np.column_stack([chosen[used] >> 32, chosen[used] & 0xFFFFFFFF]))
         symbol += len(used)
+        if len(at) < len(seq) * LEAST_GAIN:
+            break
     table = np.vstack(rules) if rules else np.zeros((0, 2), dtype=np.int64)
     return first, table, seq
 
@@ -128,7 +139,7 @@ def encode(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, here = WordTokenizer(tokenizer), TaskContext.get().partitionId()
+        words, here = word_tokenizer(tokenizer), TaskContext.get().partitionId()
         number, size, ids, codes = 0, 0, [], []
         for batch in batches:
             rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())

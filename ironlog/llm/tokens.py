@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoded once per distinct word and task.
+"""Token ids of whole texts, encoded once per distinct word and worker process.
 
 A byte-pair tokenizer cuts a text into words before it merges anything, so the ids of
 a text are the ids of its words in a row.  Encoding each distinct word once and joining
@@ -10,9 +10,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable
-
-import numpy as np
+from functools import cache
 
 # Letters of Latin scripts (İ is left out: its small letter ends in a mark), and ASCII symbols
 # without the apostrophe, which may begin a contraction.  Between the two, and beside digits
@@ -29,8 +29,53 @@ KEEPS_SPACE = re.compile(
 DROPS_SPACE = re.compile(
     rf"[{LATIN}]+(?=[ \t-\r0-9{SYMBOLS}]|\Z)|[{SYMBOLS}]+(?=[ \t-\r0-9{LATIN}]|\Z)|[^ \t-\r]+")
 WHOLE = re.compile(r"(?s).+")
-# Distinct words remembered per task; beyond it, memory is emptied and words encoded anew.
-REMEMBERED = 400_000
+# Distinct words remembered per worker process (about 250 MB); beyond it, memory is emptied
+# and words are encoded anew.
+REMEMBERED = 700_000
+
+
+# Words of letters alone need no cutting and go straight to the merges.
+LETTERS = re.compile(f" ?[{LATIN}]+")
+
+
+def byte_letters() -> dict[int, int]:
+    """The printable character that byte-level vocabularies write for each byte.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the characters
+    from 256 on, in order."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+class Codes(dict):
+    """Ids of words as bytes, encoded when first asked for."""
+
+    def __init__(self, tokenizer, merges_letters: bool):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.merges_letters, self.letters = merges_letters, byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        if self.merges_letters and LETTERS.fullmatch(word) and (word.isascii() or word.islower()):
+            spelled = word.encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        code = self[word] = array("I", ids).tobytes()
+        return code
+
+
+class Chunks(dict):
+    """Ids of what stands between blanks, put together from its words when first asked for."""
+
+    def __init__(self, words: re.Pattern, codes: Codes):
+        super().__init__()
+        self.words, self.codes = words, codes
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        code = self[chunk] = b"".join(map(self.codes.__getitem__, self.words.findall(chunk.decode())))
+        return code
 
 
 class WordTokenizer:
@@ -55,21 +100,25 @@ class WordTokenizer:
             self.words = DROPS_SPACE
         else:
             self.words, self.folds_case = WHOLE, False
-        self.known: dict[str, bytes] = {}
+        self.known = Codes(self.tokenizer, self.words is not WHOLE)
+        self.chunks = Chunks(self.words, self.known)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        for memory in (self.known, self.chunks):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         if self.folds_case:  # capitals outside ASCII are left to the tokenizer
-            texts = [t.encode("utf-8", "replace").lower().decode() for t in texts]
-        split = [self.words.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(code.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            code = self.chunks.__getitem__
+            return [b"".join(map(code, t.encode("utf-8", "replace").lower().split())) for t in texts]
+        code, words = self.known.__getitem__, self.words.findall
+        return [b"".join(map(code, words(t))) for t in texts]
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a vocabulary file, kept with its words from task to task."""
+    return WordTokenizer(path)
 
 
 def batches_of(values: list, size: int = 200) -> Iterable[list]:
