@@ -37,7 +37,10 @@ BLOCKS = pa.schema([
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+    """Sixteen well-mixed bits of each pair."""
+    if pairs.dtype == np.uint32:
+        return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(16)
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
 
 
 def compress(ids: np.ndarray, closing: int) -> tuple[int, np.ndarray, np.ndarray]:
@@ -47,37 +50,39 @@ def compress(ids: np.ndarray, closing: int) -> tuple[int, np.ndarray, np.ndarray
     where two overlap, the more frequent wins.  No rule continues after ``closing``, so
     documents that end with it stay apart."""
     first = int(ids.max(initial=closing)) + 1
-    seq, rules, symbol = ids.astype(np.int64), [], first
+    seq, rules, symbol = ids.astype(np.uint32), [], first
     for _ in range(MAX_ROUNDS):
         if len(seq) < 2:
             break
-        pairs = seq[:-1] << 32 | seq[1:]
-        pairs[seq[:-1] == closing] = -1
+        # Two symbols make one number, a short one as long as all symbols fit in 16 bits.
+        kind, half = (np.uint32, 16) if symbol <= 1 << 16 else (np.uint64, 32)
+        wide, shift = seq.astype(kind, copy=False), kind(half)
+        pairs = wide[:-1] << shift | wide[1:]
         ordered = np.sort(pairs)
-        starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        counts = np.diff(np.r_[starts, len(ordered)])
-        often = np.flatnonzero((counts >= MIN_COUNT) & (ordered[starts] >= 0))
+        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        counts = np.diff(starts, append=len(ordered))
+        often = np.flatnonzero(counts >= MIN_COUNT)
+        often = often[ordered[starts[often]] >> shift != closing]
         if not len(often):
             break
-        often = np.sort(often[np.argsort(-counts[often], kind="stable")[:RULES_PER_ROUND]])
+        often = often[np.argsort(-counts[often], kind="stable")[:RULES_PER_ROUND]]
         chosen = ordered[starts[often]]
         # A small table finds each place's pair; of two pairs in one slot, one waits a round.
-        slots = np.zeros(1 << 16, dtype=np.int64)
+        slots = np.zeros(1 << 16, dtype=np.int32)
         slots[_slot(chosen)] = np.arange(len(chosen))
         place = slots[_slot(pairs)]
-        weight = np.where(chosen[place] == pairs, counts[often][place], 0)
+        weight = np.zeros(len(pairs) + 2, dtype=np.int32)
+        weight[1:-1] = np.where(chosen[place] == pairs, counts[often].astype(np.int32)[place], 0)
         # Of overlapping pairs the heavier stays, of equally heavy ones the first.
-        won = (weight > np.r_[0, weight[:-1]]) & (weight >= np.r_[weight[1:], 0])
-        at = np.flatnonzero(won)
-        used, rule = np.unique(place[at], return_inverse=True)
-        if not len(used):
-            break
-        seq[at] = symbol + rule
+        at = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
+        used = np.bincount(place[at], minlength=len(chosen)) > 0
+        seq[at] = (symbol - 1 + np.cumsum(used))[place[at]]
         keep = np.ones(len(seq), dtype=bool)
         keep[at + 1] = False
         seq = seq[keep]
-        rules.append(np.column_stack([chosen[used] >> 32, chosen[used] & 0xFFFFFFFF]))
-        symbol += len(used)
+        pair = chosen[used].astype(np.int64)
+        rules.append(np.column_stack([pair >> half, pair & (1 << half) - 1]))
+        symbol += len(pair)
         if len(at) < len(seq) * LEAST_GAIN:
             break
     table = np.vstack(rules) if rules else np.zeros((0, 2), dtype=np.int64)
