@@ -9,24 +9,21 @@ from ironlog.llm import (decontamination, language_id, licences, line_dedup, pac
                          simhash, token_store, toxicity)
 from ironlog.llm.inputs import fold, read, tokenizer_path, written
 
-DOC = F.col("doc_id")
-TEXT = F.col("text")
-
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them."""
     docs = read(spark, data_dir, "documents")
-    held_out = fold(DOC, 4) == 2
+    held_out = fold(F.col("doc_id"), 4) == 2
     model = language_id.fit_languages(docs.where(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), model.column(TEXT).alias("found"))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.column(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from three quarters of the labels."""
-    docs, held_out = read(spark, data_dir, "documents"), fold(DOC, 4) == 2
+    docs, held_out = read(spark, data_dir, "documents"), fold(F.col("doc_id"), 4) == 2
     model = quality_model.fit_quality(docs, read(spark, data_dir, "labels"), ~held_out)
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(TEXT).alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
@@ -41,15 +38,15 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labels."""
-    docs, held_out = read(spark, data_dir, "documents"), fold(DOC, 5) == 0
+    docs, held_out = read(spark, data_dir, "documents"), fold(F.col("doc_id"), 5) == 0
     model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels"), ~held_out)
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(TEXT).alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
-    found = read(spark, data_dir, "documents").select("doc_id", licences.licences(TEXT).alias("f"))
+    found = read(spark, data_dir, "documents").select("doc_id", licences.licences(F.col("text")).alias("f"))
     return found.select("doc_id", *[f"f.{c}" for c in (
         "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")])
 

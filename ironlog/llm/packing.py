@@ -63,6 +63,7 @@ def best_fit(length: np.ndarray, capacity: int, max_documents: int, max_attentio
 
     ``weights`` say how much room left over counts in tokens, documents and attention cost.
     By default the last two only decide between sequences with equally many tokens left.
+
     Sequences in the same state are kept as one group with a count, and equal pieces are
     dealt to a whole group at once, so the work follows the number of distinct lengths.
     """
