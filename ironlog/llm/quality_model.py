@@ -151,7 +151,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column,
                 right += x.T @ fit["label"].to_numpy()
         yield pd.DataFrame({"left": [left.tobytes()], "right": [right.tobytes()]})
 
-    parts = rows.mapInPandas(equations, "left binary, right binary").collect()
+    parts = rows.coalesce(PARTS).mapInPandas(equations, "left binary, right binary").collect()
     left = sum(np.frombuffer(p["left"]) for p in parts).reshape(FEATURES + 1, -1)
     right = sum(np.frombuffer(p["right"]) for p in parts)
     penalty = np.full(FEATURES + 1, RIDGE)
