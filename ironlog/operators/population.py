@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironlog.functions.lookups import AGE_BAND_ORDER, POOLED_SEX_LABEL
+from ironlog.functions.lookups import AGE_BAND_ORDER, NOT_KNOWN, POOLED_SEX_LABEL
 from ironlog.functions.values import round_half_even
 from ironlog.operators.matching import wildcard_match
 from ironlog.schema import ANALYSIS_COLUMNS, LIFTS
@@ -303,6 +303,61 @@ def distinct_values(df: DataFrame, cols=("Sex", "Equipment", "Country", "AgeClas
             .groupBy("column_name", "value").agg(F.min("row_id").alias("first_row_id")))
 
 
+def record_progression(df: DataFrame, lift: str = "TotalKg") -> DataFrame:
+    """Every result that set a new record in its sex, equipment and weight class, with
+    the record it broke (null for a category's first result).
+
+    Results count in the order of Date, then row_id; equalling a record sets none.  A
+    category can hold a large share of all rows, so only its daily bests are put in
+    order; the rows of the few days that raised a record are then ranked day by day."""
+    category = ["Sex", "Equipment", "WeightClass"]
+    rows = (df.where(F.col(lift).isNotNull() & F.col("Sex").isNotNull()
+                     & F.col("Equipment").isNotNull() & (F.col("WeightClass") != NOT_KNOWN))
+            .select("row_id", *category, "Date", "NameNormalized",
+                    F.col(lift).cast("double").alias("record_kg")))
+    earlier_days = Window.partitionBy(*category).orderBy(F.asc_nulls_last("Date")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = (rows.groupBy(*category, "Date").agg(F.max("record_kg").alias("_best"))
+            .withColumn("_standing", F.max("_best").over(earlier_days))
+            .where(F.col("_standing").isNull() | (F.col("_best") > F.col("_standing")))
+            .select(*[F.col(c).alias(f"_d_{c}") for c in category + ["Date"]], "_standing"))
+    cond = rows["Date"].eqNullSafe(days["_d_Date"]) & (
+        days["_standing"].isNull() | (rows["record_kg"] > days["_standing"]))
+    for c in category:
+        cond = cond & (rows[c] == days[f"_d_{c}"])
+    same_day = Window.partitionBy(*category, "Date").orderBy("row_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (rows.join(days, cond)
+            .withColumn("previous_kg", F.greatest(F.max("record_kg").over(same_day), F.col("_standing")))
+            .where(F.col("previous_kg").isNull() | (F.col("record_kg") > F.col("previous_kg")))
+            .select("row_id", *category, "Date", "NameNormalized", "record_kg", "previous_kg"))
+
+
+def federation_benchmarks(df: DataFrame) -> DataFrame:
+    """Each federation's results by sex and equipment beside those of all federations:
+    rows, athletes, mean total, and the median and 90th percentile of Dots.
+
+    Rows are counted per distinct score first, and both sets of quantiles are taken from
+    these counts, so that no task holds the rows of a large federation."""
+    keys = ["Federation", "Sex", "Equipment"]
+    rows = df.where(F.col("Sex").isNotNull() & F.col("Equipment").isNotNull())
+    counts = rows.groupBy(*keys, "Dots").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("TotalKg").alias("_sum"), F.count("TotalKg").alias("_totals"))
+    quantiles = F.percentile("Dots", F.array(F.lit(0.5), F.lit(0.9)), F.col("_n")).alias("_q")
+    own = counts.groupBy(*keys).agg(
+        F.sum("_n").alias("results"), F.try_divide(F.sum("_sum"), F.sum("_totals")).alias("mean_total"),
+        quantiles)
+    every = counts.groupBy("Sex", "Equipment").agg(quantiles).select(
+        "Sex", "Equipment", F.col("_q")[0].alias("all_median_dots"), F.col("_q")[1].alias("all_p90_dots"))
+    athletes = rows.groupBy(*keys).agg(F.count_distinct("NameNormalized").alias("athletes")).toDF(
+        "_f", "_s", "_e", "athletes")
+    same = (F.col("Federation").eqNullSafe(F.col("_f")) & (F.col("Sex") == F.col("_s"))
+            & (F.col("Equipment") == F.col("_e")))
+    return own.join(athletes, same).join(every, ["Sex", "Equipment"]).select(
+        *keys, "results", "athletes", "mean_total", F.col("_q")[0].alias("median_dots"),
+        F.col("_q")[1].alias("p90_dots"), "all_median_dots", "all_p90_dots")
+
+
 def preferred_score(df: DataFrame) -> DataFrame:
     """The first score column the table has (Dots, Wilks, Goodlift, Glossbrenner),
     decided once from the schema, not per row."""

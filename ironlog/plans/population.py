@@ -252,6 +252,38 @@ WHERE value IS NOT NULL GROUP BY column_name, value
 """
 
 
+def record_progression(spark: SparkSession, data_dir: str, lift: str = "TotalKg") -> DataFrame:
+    """Results that set a new record in their sex, equipment and weight class."""
+    return Pop.record_progression(_clean(spark, data_dir), lift)
+
+
+RECORD_PROGRESSION_SQL = """
+SELECT * FROM (
+  SELECT row_id, Sex, Equipment, WeightClass, Date, NameNormalized, TotalKg AS record_kg,
+         max(TotalKg) OVER (PARTITION BY Sex, Equipment, WeightClass ORDER BY Date NULLS LAST, row_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_kg
+  FROM published_results
+  WHERE TotalKg IS NOT NULL AND Sex IS NOT NULL AND Equipment IS NOT NULL AND WeightClass <> 'Desconocido')
+WHERE previous_kg IS NULL OR record_kg > previous_kg
+"""
+
+
+def federation_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each federation's working-set results beside those of all federations."""
+    return Pop.federation_benchmarks(_working(spark, data_dir))
+
+
+FEDERATION_BENCHMARKS_SQL = """
+WITH r AS (SELECT * FROM published_results WHERE Year >= 2000 AND Sex IS NOT NULL AND Equipment IS NOT NULL),
+a AS (SELECT Sex, Equipment, quantile_cont(Dots, 0.5) AS all_median_dots,
+             quantile_cont(Dots, 0.9) AS all_p90_dots FROM r GROUP BY Sex, Equipment)
+SELECT Federation, Sex, Equipment, count(*) AS results, count(DISTINCT NameNormalized) AS athletes,
+       avg(TotalKg) AS mean_total, quantile_cont(Dots, 0.5) AS median_dots, quantile_cont(Dots, 0.9) AS p90_dots,
+       any_value(all_median_dots) AS all_median_dots, any_value(all_p90_dots) AS all_p90_dots
+FROM r JOIN a USING (Sex, Equipment) GROUP BY Federation, Sex, Equipment
+"""
+
+
 BODYWEIGHT_BIN_MEANS_SQL = """
 WITH p AS (SELECT BodyweightKg AS w, TotalKg AS v FROM published_results
            WHERE Year >= 2000 AND BodyweightKg IS NOT NULL AND TotalKg IS NOT NULL

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ironlog.operators import star as S
 from ironlog.session import fresh_output_dir
@@ -43,20 +44,43 @@ DIM_FEDERATION_SQL = _dim_sql(FEDERATION_KEYS, "FederationID")
 DIM_ATHLETE_SQL = _dim_sql(ATHLETE_KEYS, "AthleteID")
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                      ) -> DataFrame:
-    """Write the three dimensions and the fact table (under the shared folder unless
-    ``out_dir`` is given) and return the fact table read back.
+def write_star(clean: DataFrame, base: str) -> dict[str, DataFrame]:
+    """Write the three dimensions and the fact table under ``base``; the tables read back.
 
     The dimensions are written first and read back for the fact joins, so each
     is computed once and the fact plan starts from stored tables."""
-    clean = _clean(spark, data_dir)
-    base = out_dir or fresh_output_dir(spark, "star")
     meets = write_table(S.dim_meet(clean), os.path.join(base, "dim_meet"))
     feds = write_table(S.dim_federation(clean), os.path.join(base, "dim_federation"))
     aths = write_table(S.dim_athlete(clean), os.path.join(base, "dim_athlete"))
-    fact = S.fact_results(clean, meets, feds, aths)
-    return write_table(fact, os.path.join(base, "fact_results"))
+    fact = write_table(S.fact_results(clean, meets, feds, aths), os.path.join(base, "fact_results"))
+    return {"meet": meets, "federation": feds, "athlete": aths, "fact": fact}
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                      ) -> DataFrame:
+    """Write the star schema (under the shared folder unless ``out_dir`` is given) and
+    return its fact table read back."""
+    return write_star(_clean(spark, data_dir), out_dir or fresh_output_dir(spark, "star"))["fact"]
+
+
+def star_schema_dimensions_written(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                                   ) -> DataFrame:
+    """Write the star schema and return its three dimension tables read back as one,
+    told apart by ``dimension``; columns of the other dimensions are null."""
+    tables = write_star(_clean(spark, data_dir), out_dir or fresh_output_dir(spark, "star"))
+    parts = [tables[name].withColumnRenamed(id_col, "id").withColumn("dimension", F.lit(name))
+             for name, id_col in (("meet", "MeetID"), ("federation", "FederationID"), ("athlete", "AthleteID"))]
+    every = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
+    return every.select("dimension", "id", *MEET_KEYS, *FEDERATION_KEYS, *ATHLETE_KEYS)
+
+
+STAR_SCHEMA_DIMENSIONS_WRITTEN_SQL = f"""
+SELECT 'meet' AS dimension, MeetID AS id, * EXCLUDE (MeetID) FROM ({DIM_MEET_SQL})
+UNION ALL BY NAME
+SELECT 'federation' AS dimension, FederationID AS id, * EXCLUDE (FederationID) FROM ({DIM_FEDERATION_SQL})
+UNION ALL BY NAME
+SELECT 'athlete' AS dimension, AthleteID AS id, * EXCLUDE (AthleteID) FROM ({DIM_ATHLETE_SQL})
+"""
 
 
 def _fact_sql() -> str:
