@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ironlog.schema import RAW_NAMES
 from ironlog.session import fresh_output_dir
 from ironlog.sources import archives as Ar
-from ironlog.sources.sinks import publish_table
+from ironlog.sources.sinks import publish_table, write_table
 from ironlog.operators.cleaning import clean_results
-from ironlog.sources.tables import ARCHIVE_LINES, CLEAN_RESULTS, CONTINENTS, read_table, table_path
+from ironlog.sources.tables import (ARCHIVE_LINES, CLEAN_RESULTS, CONTINENTS, read_results_csv, read_table,
+                                    table_path)
 from ironlog.streaming.archives import read_ingested, start_archive_stream
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,14 @@ def ingest_result_archives(spark: SparkSession, data_dir: str, target: str | Non
     return out.select("archive_name", "line_no", *RAW_NAMES)
 
 
+def import_csv_results(spark: SparkSession, csv_path: str, target: str | None = None) -> DataFrame:
+    """Unpacked CSV exports as one typed raw table, written to a new ``target`` and read back.
+
+    Each file is bound by its own header; ``row_id`` keeps the order of files and records."""
+    rows = read_results_csv(spark, csv_path).select("row_id", *RAW_NAMES)
+    return write_table(rows, target or fresh_output_dir(spark, "raw"))
+
+
 def stream_result_archives(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The raw table after streaming all archive lines that are there.
 
