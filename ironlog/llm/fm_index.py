@@ -52,6 +52,20 @@ class WaveletTree:
             place = np.where(one, self.zeros[level] + ones[place], place - ones[place])
         return place - start
 
+    def symbols(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The different symbols between each two places: the number of the range, the symbol,
+        and how often it occurs before either end."""
+        at, symbol = np.arange(len(low)), np.zeros(len(low), dtype=np.int64)
+        start = np.zeros_like(low)
+        for ones, zeros in zip(self.ones, self.zeros):
+            ends = np.stack([start, low, high])
+            ends = np.hstack([ends - ones[ends], zeros + ones[ends]])
+            held = np.flatnonzero(ends[1] < ends[2])
+            start, low, high = ends[:, held]
+            at = np.r_[at, at][held]
+            symbol = np.r_[symbol << 1, symbol << 1 | 1][held]
+        return at, symbol, low - start, high - start
+
 
 class FMIndex:
     """Index over positive numbers; zeros are breaks that no phrase crosses."""
@@ -66,7 +80,8 @@ class FMIndex:
         stored = (order % SAMPLED == 0) | (before == 0)
         self.place = np.where(stored, order, -1)
 
-    def _back(self, symbol: np.ndarray, row: np.ndarray) -> np.ndarray:
+    def back(self, symbol: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The row of the suffix that starts with ``symbol`` and goes on as each row does."""
         return self.smaller[symbol] + self.tree.rank(symbol, row)
 
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +98,7 @@ class FMIndex:
             known = symbol < len(self.smaller) - 1
             high[live[~known]] = low[live[~known]]
             live, symbol = live[known], symbol[known]
-            low[live], high[live] = self._back(symbol, low[live]), self._back(symbol, high[live])
+            low[live], high[live] = self.back(symbol, low[live]), self.back(symbol, high[live])
             live = live[low[live] < high[live]]
         return low, high
 
@@ -92,7 +107,7 @@ class FMIndex:
         rows, steps = rows.copy(), np.zeros(len(rows), dtype=np.int64)
         walking = np.flatnonzero(self.place[rows] < 0)
         while len(walking):
-            rows[walking] = self._back(self.before[rows[walking]], rows[walking])
+            rows[walking] = self.back(self.before[rows[walking]], rows[walking])
             steps[walking] += 1
             walking = walking[self.place[rows[walking]] < 0]
         return self.place[rows] + steps

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironlog.llm import (decontamination, language_id, licences, line_dedup, packing, quality_model, quality_rules,
-                         simhash, token_store, toxicity)
+from ironlog.llm import (alignment, decontamination, language_id, licences, line_dedup, packing, quality_model,
+                         quality_rules, simhash, token_counts, token_store, toxicity)
 from ironlog.llm.inputs import fold, read, tokenizer_path, written
 
 
@@ -91,3 +91,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that stood in it or another one before."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs).select("row.*", "n_lines", "n_dropped")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a training sequence."""
+    docs = read(spark, data_dir, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          token_counts.token_count(F.col("text"), tokenizer_path("word_bpe_49k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > packing.SEQUENCE_TOKENS)
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return alignment.aligned(read(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                             tokenizer_path("piece_bpe_32k.model"))

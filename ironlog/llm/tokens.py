@@ -48,6 +48,12 @@ def byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(others)}
 
 
+def special_names(settings: dict) -> re.Pattern | None:
+    """Finds the names of a vocabulary's special tokens, the longest first."""
+    names = sorted((t["content"] for t in settings["added_tokens"]), key=len, reverse=True)
+    return re.compile("|".join(map(re.escape, names))) if names else None
+
+
 class Codes(dict):
     """Ids of words as bytes, encoded when first asked for."""
 
@@ -81,16 +87,17 @@ class Chunks(dict):
 class WordTokenizer:
     """Encodes texts with a vocabulary file of the ``tokenizers`` library.
 
-    The ids equal those of encoding each text whole, without special tokens and with
-    their names in a text taken as ordinary text."""
+    The ids equal those of encoding each text whole, without adding special tokens.  Their
+    names in a text stand for them, unless ``names_are_text``."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, names_are_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         settings = json.loads(self.tokenizer.to_str())
+        self.names = None if names_are_text else special_names(settings)
         before = settings["pre_tokenizer"] or {}
         kind = (before.get("type"), settings["normalizer"] is None)
         self.folds_case = "Lowercase" in json.dumps(settings["normalizer"])
@@ -103,16 +110,27 @@ class WordTokenizer:
         self.known = Codes(self.tokenizer, self.words is not WHOLE)
         self.chunks = Chunks(self.words, self.known)
 
+    def _plain(self, text: str) -> bytes:
+        if self.folds_case:  # capitals outside ASCII are left to the tokenizer
+            return b"".join(map(self.chunks.__getitem__, text.encode("utf-8", "replace").lower().split()))
+        return b"".join(map(self.known.__getitem__, self.words.findall(text)))
+
+    def _with_names(self, text: str) -> bytes:
+        """Ids of a text that names special tokens."""
+        code, start = [], 0
+        for name in self.names.finditer(text):
+            own = array("I", [self.tokenizer.token_to_id(name[0])]).tobytes()
+            code += self._plain(text[start:name.start()]), own
+            start = name.end()
+        return b"".join([*code, self._plain(text[start:])])
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         for memory in (self.known, self.chunks):
             if len(memory) > REMEMBERED:
                 memory.clear()
-        if self.folds_case:  # capitals outside ASCII are left to the tokenizer
-            code = self.chunks.__getitem__
-            return [b"".join(map(code, t.encode("utf-8", "replace").lower().split())) for t in texts]
-        code, words = self.known.__getitem__, self.words.findall
-        return [b"".join(map(code, words(t))) for t in texts]
+        named = self.names.search if self.names else lambda _: None
+        return [self._with_names(t) if named(t) else self._plain(t) for t in texts]
 
 
 @cache

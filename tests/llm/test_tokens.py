@@ -14,9 +14,9 @@ from ironlog.llm.tokens import WordTokenizer
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
-def plain(name):
+def plain(name, names_are_text=False):
     found = Tokenizer.from_file(tokenizer_path(name))
-    found.encode_special_tokens = True
+    found.encode_special_tokens = names_are_text
     return lambda text: np.array(found.encode(text or "", add_special_tokens=False).ids, dtype="<u4")
 
 
@@ -26,9 +26,10 @@ def test_ids_equal_those_of_whole_texts(name):
     pieces = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'", "don't", "é", "é", "Ünïcode", "д", "汉字",
               "I'M", "12", "3", "...", "!?", "a", "Word", "<|endoftext|>", "🙂", "x​", "ǅ", "İ", "_", "`", "§", "²"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(3000)]
-    encode = plain(name)
-    for text, code in zip(texts, WordTokenizer(tokenizer_path(name)).encode(texts)):
-        assert code == encode(text).tobytes(), repr(text)
+    for as_text in (False, True):
+        encode = plain(name, as_text)
+        for text, code in zip(texts, WordTokenizer(tokenizer_path(name), as_text).encode(texts)):
+            assert code == encode(text).tobytes(), repr(text)
 
 
 def test_best_fit_keeps_all_limits():
