@@ -149,7 +149,8 @@ def category_share(df: DataFrame, col: str = "Sex") -> DataFrame:
                              F.col("rows") * 100.0 / F.sum("rows").over(Window.partitionBy()))
 
 
-def _number_or_null(c: Column) -> Column:
+def number_or_null(c: Column) -> Column:
+    """Text that is a plain number, as one."""
     return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), c.try_cast("double"))
 
 
@@ -163,7 +164,7 @@ def country_summary(df: DataFrame) -> DataFrame:
         F.avg("Best3SquatKg").alias("mean_squat"), F.avg("Best3BenchKg").alias("mean_bench"),
         F.avg("Best3DeadliftKg").alias("mean_deadlift"), F.avg("TotalKg").alias("mean_total"),
         F.avg("Dots").alias("mean_dots"),
-        F.avg(_number_or_null(F.col("AgeClass"))).alias("mean_age_class")))
+        F.avg(number_or_null(F.col("AgeClass"))).alias("mean_age_class")))
 
 
 def age_class_box(df: DataFrame, lift: str = "TotalKg") -> DataFrame:

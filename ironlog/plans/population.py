@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ironlog.operators import panels
 from ironlog.operators import population as Pop
 from ironlog.sources.tables import CLEAN_RESULTS, FILTER_SPECS, read_table
 
@@ -67,6 +68,11 @@ DASHBOARD_PARTICIPATION_SQL = ("SELECT s.spec_id, r.Year, count(*) AS rows, "
                                + " GROUP BY s.spec_id, r.Year")
 
 
+def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every population panel under every saved filter state."""
+    return panels.dashboard_panels(_working(spark, data_dir), read_table(spark, data_dir, FILTER_SPECS))
+
+
 def bodyweight_points(spark: SparkSession, data_dir: str, lift: str = "TotalKg") -> DataFrame:
     """Bodyweight against one lift, by sex."""
     return Pop.bodyweight_points(_working(spark, data_dir), lift)
