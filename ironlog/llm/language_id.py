@@ -32,7 +32,6 @@ MAX_TRAINING_ROWS = 4_000
 # Letter sequences are hashed into this many counts.
 WIDTH = 2048
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII capitals become small letters and other ASCII characters become blanks.
 LETTERS_ONLY = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32
                      for c in range(256))
@@ -124,7 +123,7 @@ class LanguageModel:
         @F.pandas_udf("lang string, score double")
         def language(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for batch in texts:
-                known = [i for i, t in enumerate(batch) if t and LETTER.search(t)]
+                known = [i for i, t in enumerate(batch) if t and any(map(str.isalpha, t))]
                 lang = np.full(len(batch), UNDETERMINED, dtype=object)
                 score = np.zeros(len(batch))
                 if known and model.families:

@@ -54,7 +54,8 @@ FREEDOM = {
     "cc-by": 0.9, "mpl": 0.7, "epl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.6, "gpl": 0.4, "agpl": 0.3,
     "cc-by-nd": 0.2, "cc-by-nc": 0.1, "all-rights-reserved": 0.0,
 }
-TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+# A line may hold several tags, each in a comment of its own.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*((?:(?!SPDX-License-Identifier:)[^\r\n])*)", re.IGNORECASE)
 TERM = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 EXPRESSION = re.compile(r"[()A-Za-z0-9.+: \t-]*")
 PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}

@@ -36,7 +36,8 @@ CORRELATED = 0.3
 
 WORD = re.compile(r"[^\W\d_]+")
 PATTERNS = {
-    "shouting": re.compile(r"\b[A-Z]{4,}\b.*!"),
+    # Only a line's first word in capitals is tried, so that long lines take no longer.
+    "shouting": re.compile(r"^(?>.*?\b[A-Z]{4,}\b).*!", re.MULTILINE),
     "insult by address": re.compile(r"\b(?:you|your)\s+\w+!", re.IGNORECASE),
     "masked word": re.compile(r"\b\w+\*{2,}\w+\b"),
     "many exclamation marks": re.compile(r"!{3,}"),

@@ -2,11 +2,12 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from ironlog.llm import licences, quality_rules
+from ironlog.llm import language_id, licences, quality_rules, toxicity
 
 
 def expected_measures(text):
@@ -69,3 +70,24 @@ def test_licence_places(frame, odd):
     rows = odd.select(licences.licences(F.col("text")).alias("f")).select("f.*").collect()
     assert len(rows) == odd.count() and all(r.n_base == 0 and r.first_word is None for r in rows)
     assert odd.limit(0).select(licences.licences(F.col("text"))).count() == 0
+
+
+def test_a_line_may_hold_several_tags(frame):
+    text = "/* SPDX-License-Identifier: MIT */ /* SPDX-License-Identifier: GPL-2.0-only */"
+    row = frame([text]).select(licences.licences(F.col("text")).alias("f")).select("f.labels").first()
+    assert row["labels"] == "gpl,mit"
+
+
+def test_shouting_is_found_in_linear_time():
+    shouting = toxicity.PATTERNS["shouting"]
+    assert shouting.search("well\nnow LISTEN and STOP it!") and not shouting.search("LISTEN\nnow! ABC def!")
+    start = time.perf_counter()
+    assert not shouting.search("WORDS " * 200_000)  # made-up line of capitals without an exclamation mark
+    assert time.perf_counter() - start < 5
+
+
+def test_numerals_are_no_letters(frame):
+    model = language_id.fit_languages(frame(["the old harbour"] * 3 + ["le vieux port"] * 3).withColumn(
+        "lang", F.when(F.col("doc_id") < 4, "en").otherwise("fr")))
+    rows = frame(["½ ² Ⅷ", None, "12!", "the old"]).select(model.column(F.col("text")).alias("f")).select("f.lang").collect()
+    assert [r["lang"] for r in rows] == ["und", "und", "und", "en"]
