@@ -8,13 +8,24 @@ for k fields), every row is expanded once per pattern in use with the unused
 fields masked to null, and rows and probes meet in a null-safe equi-join on
 (pattern, masked fields).  The expansion factor is the number of patterns in
 use, at most 16 for four fields.
+
+A probe with few fields set matches a large share of the rows, all of them under
+one key.  Such heavy keys are counted first and split: their rows are dealt to
+parts, and their probes are repeated for each part.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key of more rows than this is split, unless the rows are so many that it holds less than
+# a thousandth of them.  So there are few heavy keys, whatever the size of the data.
+HEAVY_ROWS = 200_000
+SHARES = 1000
+
 
 def _pattern_bits(fields: list[str]):
     bits = F.lit(0)
@@ -23,8 +34,28 @@ def _pattern_bits(fields: list[str]):
     return bits
 
 
-def wildcard_match(rows: DataFrame, probes: DataFrame, id_col: str, fields: list[str]
-                   ) -> DataFrame:
+def _spread(rows: DataFrame, probes: DataFrame, keys: list[str], heavy_rows: int
+            ) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_part``, which splits keys of more than ``heavy_rows`` rows.
+
+    The list of these keys is broadcast: no more than ``SHARES`` can have so many rows."""
+    heavy = rows.groupBy(*keys).count().where(F.col("count") > heavy_rows).select(
+        *[F.col(k).alias(f"_h{k}") for k in keys], F.ceil(F.col("count") / heavy_rows).cast("int").alias("_parts"))
+
+    def marked(side: DataFrame) -> DataFrame:
+        same = F.lit(True)
+        for k in keys:
+            same = same & side[k].eqNullSafe(heavy[f"_h{k}"])
+        return side.join(F.broadcast(heavy), same, "left").drop(*[f"_h{k}" for k in keys])
+
+    parts = F.coalesce("_parts", F.lit(1))
+    part = F.pmod(F.xxhash64(*rows.columns), parts).cast("int")
+    return (marked(rows).withColumn("_part", part).drop("_parts"),
+            marked(probes).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
+
+
+def wildcard_match(rows: DataFrame, probes: DataFrame, id_col: str, fields: list[str],
+                   heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Pairs of (row, probe) where every set probe field equals the row's value.
 
     Returns the row columns plus ``id_col`` and the probes' non-field columns.
@@ -43,12 +74,16 @@ def wildcard_match(rows: DataFrame, probes: DataFrame, id_col: str, fields: list
     expanded = expanded.select("*", *[F.col("_keys")[c].alias(c) for c in
                                       ["_pattern"] + [f"_k_{f}" for f in fields]]).drop("_keys")
 
+    keys = ["_pattern", *[f"_k_{f}" for f in fields]]
     extra = [c for c in probes.columns if c not in fields and c != id_col]
-    right = tagged.select(id_col, *extra, F.col("_pattern").alias("_p_pattern"),
-                          *[F.col(f).cast("string").alias(f"_p_{f}") for f in fields])
-    cond = expanded["_pattern"] == right["_p_pattern"]
-    for f in fields:
-        cond = cond & expanded[f"_k_{f}"].eqNullSafe(right[f"_p_{f}"])
-    joined = expanded.join(right, cond, "inner")
-    drop = ["_pattern", "_p_pattern"] + [f"_k_{f}" for f in fields] + [f"_p_{f}" for f in fields]
-    return joined.drop(*drop)
+    right = tagged.select(id_col, *extra, "_pattern", *[F.col(f).cast("string").alias(f"_k_{f}") for f in fields])
+    expected = rows.count() * len(patterns)
+    heavy_rows = max(heavy_rows, math.ceil(expected / SHARES))
+    if expected > heavy_rows:
+        expanded, right = _spread(expanded, right, keys, heavy_rows)
+        keys = [*keys, "_part"]
+    right = right.withColumnsRenamed({k: f"_p{k}" for k in keys})
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & expanded[k].eqNullSafe(right[f"_p{k}"])
+    return expanded.join(right, cond, "inner").drop(*keys, *[f"_p{k}" for k in keys])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ironlog.functions.lookups import AGE_BAND_ORDER, NOT_KNOWN, POOLED_SEX_LABEL
 from ironlog.functions.values import round_half_even
 from ironlog.operators.matching import wildcard_match
-from ironlog.schema import ANALYSIS_COLUMNS, LIFTS
+from ironlog.schema import ANALYSIS_COLUMNS, ATTEMPTS, LIFTS
 
 SCORE_PREFERENCE = ["Dots", "Wilks", "Goodlift", "Glossbrenner"]
 FILTER_FIELDS = ["Sex", "Equipment", "Country", "AgeClass"]
@@ -359,6 +359,62 @@ def federation_benchmarks(df: DataFrame) -> DataFrame:
         F.col("_q")[1].alias("p90_dots"), "all_median_dots", "all_p90_dots")
 
 
+def attempt_analysis(df: DataFrame) -> DataFrame:
+    """How often each attempt of each lift succeeds by sex and equipment, and the median jump
+    (change of weight from the attempt before) to made and to missed attempts.
+
+    A row counts for a lift if it has any attempt at it; null, zero and negative attempts are
+    misses.  Medians come from counts of each jump, so no task holds the rows of a large group."""
+    rows = df.where(F.col("Sex").isNotNull() & F.col("Equipment").isNotNull())
+
+    def attempts(columns: list[str]) -> Column:
+        kg = [F.col(c) for c in columns]
+        before = [F.lit(None).cast("double"), *kg[:-1]]
+        jumps = [F.when((a != 0) & (b != 0), F.abs(a) - F.abs(b)) for a, b in zip(kg, before)]
+        return F.when(F.coalesce(*kg).isNotNull(), F.array(*[
+            F.struct(F.lit(i).alias("attempt"), F.coalesce(a > 0, F.lit(False)).alias("made"), j.alias("jump"))
+            for i, (a, j) in enumerate(zip(kg, jumps), 1)]))
+
+    every = F.map_from_arrays(F.array(*[F.lit(n.title()) for n in ATTEMPTS]),
+                              F.array(*[attempts(c) for c in ATTEMPTS.values()]))
+    taken = (rows.select("Sex", "Equipment", F.explode(every).alias("lift", "taken"))
+             .select("Sex", "Equipment", "lift", F.inline("taken")))
+    keys = ["Sex", "Equipment", "lift", "attempt"]
+    counts = taken.groupBy(*keys, "made", "jump").agg(F.count(F.lit(1)).alias("_n"))
+
+    def median(made: Column) -> Column:
+        return F.percentile(F.when(made, F.col("jump")), F.lit(0.5), F.col("_n"))
+
+    return (counts.groupBy(*keys).agg(
+        F.sum("_n").alias("results"), F.sum(F.when(F.col("made"), F.col("_n")).otherwise(0)).alias("made"),
+        median(F.col("made")).alias("median_jump_made"), median(~F.col("made")).alias("median_jump_missed"))
+        .select(*keys, "results", "made", (F.col("made") * 100.0 / F.col("results")).alias("success_pct"),
+                "median_jump_made", "median_jump_missed"))
+
+
+def category_rankings(df: DataFrame) -> DataFrame:
+    """All athletes ranked by their best total within their sex, equipment and weight class.
+
+    Equal totals share a rank.  Ranks are taken from how many athletes have each total, so a
+    category's athletes never meet in one task."""
+    category = ["Sex", "Equipment", "WeightClass"]
+    rows = df.where(F.col("NameNormalized").isNotNull() & F.col("Sex").isNotNull() & F.col("Equipment").isNotNull()
+                    & (F.col("WeightClass") != NOT_KNOWN) & F.col("TotalKg").isNotNull())
+    # The largest total first, and of its dates the earliest; a missing date comes last.
+    best = F.min(F.struct((-F.col("TotalKg")).alias("t"), F.col("Date").isNull().alias("u"), F.col("Date").alias("d")))
+    athletes = rows.groupBy(*category, "NameNormalized").agg(best.alias("_b")).select(
+        *category, "NameNormalized", (-F.col("_b.t")).alias("best_total"), F.col("_b.d").alias("best_date"))
+    whole = Window.partitionBy(*category)
+    higher = whole.orderBy(F.desc("best_total")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (athletes.groupBy(*category, "best_total").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_above", F.coalesce(F.sum("_n").over(higher), F.lit(0)))
+              .withColumn("athletes", F.sum("_n").over(whole)))
+    below = F.col("athletes") - F.col("_above") - F.col("_n")
+    return athletes.join(totals, [*category, "best_total"]).select(
+        *category, "NameNormalized", "best_total", "best_date", (F.col("_above") + 1).alias("rank"), "athletes",
+        (below * 100.0 / F.col("athletes")).alias("percentile"))
+
+
 def preferred_score(df: DataFrame) -> DataFrame:
     """The first score column the table has (Dots, Wilks, Goodlift, Glossbrenner),
     decided once from the schema, not per row."""

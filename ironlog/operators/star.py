@@ -3,9 +3,8 @@
 Surrogate keys are dense (1..N with no gaps) and follow first appearance: a
 combination's number is its rank by the smallest row_id carrying it.  A global
 ``row_number`` would run in one task, so ``dense_first_seen_ids`` numbers the
-combinations in row_id buckets: each bucket is numbered by its own window task,
-and a small table of bucket sizes (one row per bucket, a bounded count) gives
-every bucket its starting offset.
+combinations within stretches of row_ids, and a small table of how many each
+stretch has gives it its starting offset.
 
 Dimension keys compare nulls as equal (null-safe joins), so a meet without a
 state still gets one non-null MeetID.
@@ -13,39 +12,31 @@ state still gets one non-null MeetID.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironlog.schema import ATHLETE_KEYS, FACT_COLUMNS, FEDERATION_KEYS, MEET_KEYS
 
-TARGET_BUCKETS = 1024
+# Row_ids that agree but for so many bits form a stretch.  It holds at most 2^17 combinations,
+# since no two begin at one row_id, whatever gaps the row_ids have.
+STRETCH_BITS = 17
 
 
 def dense_first_seen_ids(firsts: DataFrame, order_col: str, id_col: str,
-                         target_buckets: int = TARGET_BUCKETS) -> DataFrame:
+                         stretch_bits: int = STRETCH_BITS) -> DataFrame:
     """Add ``id_col`` = 1 + the rank of ``order_col`` (unique long values).
 
-    The rows are cut at quantiles of the order column into at most ``target_buckets``
-    buckets of about equal size, whatever gaps its values have; bucket sizes are counted (one row per bucket), turned into starting
-    offsets, broadcast (size bounded by ``target_buckets``) and added to a
-    row_number computed within each bucket.
+    Both the numbers within a stretch and the sizes of stretches come from ``firsts``; Spark
+    reuses its shuffle, so a grouping there runs once.  Nothing runs before the result does.
     """
-    placed = firsts.withColumn("_place", F.col(order_col).cast("double"))
-    cuts = placed.approxQuantile("_place", [i / target_buckets for i in range(1, target_buckets)],
-                                 0.25 / target_buckets)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    if len(splits) == 2:
-        splits.insert(1, 0.0)
-    bucketed = Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket").transform(
-        placed).drop("_place")
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_bucket", (F.sum("_size").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.coalesce(F.col("_offset"), F.lit(0)) + within).cast("bigint"))
-            .drop("_bucket", "_offset"))
+    placed = firsts.withColumn("_stretch", F.shiftright(order_col, stretch_bits))
+    offsets = placed.groupBy("_stretch").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_stretch", F.coalesce(F.sum("_size").over(
+            Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_stretch").orderBy(order_col))
+    return (placed.withColumn("_within", within).join(offsets, "_stretch")
+            .withColumn(id_col, (F.col("_offset") + F.col("_within")).cast("bigint"))
+            .drop("_stretch", "_offset", "_within"))
 
 
 def dimension(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:

@@ -69,10 +69,8 @@ def publish_results_by_year(spark: SparkSession, data_dir: str, target: str | No
     return spark.read.parquet(target)
 
 
-# After publishing, the target holds exactly the clean rows (these columns compared).
-PUBLISH_RESULTS_BY_YEAR_SQL = """
-SELECT row_id, NameNormalized, Date, Year, TotalKg, Federation, Country FROM published_results
-"""
+# After publishing, the target holds exactly the clean rows; the partition column comes last.
+PUBLISH_RESULTS_BY_YEAR_SQL = "SELECT * EXCLUDE (Year), Year FROM published_results"
 
 
 def refresh_published_results(spark: SparkSession, data_dir: str, raw_target: str | None = None,

@@ -290,6 +290,47 @@ FROM r JOIN a USING (Sex, Equipment) GROUP BY Federation, Sex, Equipment
 """
 
 
+def attempt_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success of each attempt and the jumps before it, by sex and equipment."""
+    return Pop.attempt_analysis(_clean(spark, data_dir))
+
+
+ATTEMPT_ANALYSIS_SQL = "WITH t AS (" + " UNION ALL ".join(
+    f"""
+SELECT Sex, Equipment, '{lift}' AS lift, {i} AS attempt, coalesce({lift}{i}Kg > 0, false) AS ok,
+       {f"CASE WHEN {lift}{i}Kg <> 0 AND {lift}{i - 1}Kg <> 0 THEN abs({lift}{i}Kg) - abs({lift}{i - 1}Kg) END"
+        if i > 1 else "CAST(NULL AS DOUBLE)"} AS jump
+FROM published_results WHERE Sex IS NOT NULL AND Equipment IS NOT NULL
+  AND coalesce({lift}1Kg, {lift}2Kg, {lift}3Kg) IS NOT NULL""" for lift in ("Squat", "Bench", "Deadlift")
+    for i in (1, 2, 3)) + """)
+SELECT Sex, Equipment, lift, attempt, count(*) AS results, CAST(count_if(ok) AS BIGINT) AS made,
+       count_if(ok) * 100.0::DOUBLE / count(*) AS success_pct, median(jump) FILTER (WHERE ok) AS median_jump_made,
+       median(jump) FILTER (WHERE NOT ok) AS median_jump_missed
+FROM t GROUP BY Sex, Equipment, lift, attempt
+"""
+
+
+def category_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes ranked by best total within sex, equipment and weight class."""
+    return Pop.category_rankings(_clean(spark, data_dir))
+
+
+CATEGORY_RANKINGS_SQL = """
+WITH b AS (
+  SELECT Sex, Equipment, WeightClass, NameNormalized, max(TotalKg) AS best_total,
+         arg_max(Date, (TotalKg, -epoch(Date))) AS best_date
+  FROM published_results
+  WHERE NameNormalized IS NOT NULL AND Sex IS NOT NULL AND Equipment IS NOT NULL AND WeightClass <> 'Desconocido'
+  GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY Sex, Equipment, WeightClass ORDER BY best_total DESC) AS rank,
+       count(*) OVER (PARTITION BY Sex, Equipment, WeightClass) AS athletes,
+       (count(*) OVER (PARTITION BY Sex, Equipment, WeightClass)
+        - count(*) OVER (PARTITION BY Sex, Equipment, WeightClass ORDER BY best_total DESC RANGE UNBOUNDED PRECEDING))
+        * 100.0::DOUBLE / count(*) OVER (PARTITION BY Sex, Equipment, WeightClass) AS percentile
+FROM b
+"""
+
+
 BODYWEIGHT_BIN_MEANS_SQL = """
 WITH p AS (SELECT BodyweightKg AS w, TotalKg AS v FROM published_results
            WHERE Year >= 2000 AND BodyweightKg IS NOT NULL AND TotalKg IS NOT NULL

@@ -34,17 +34,27 @@ def append_batch(batch: DataFrame, batch_id: int, target_dir: str) -> None:
      .parquet(os.path.join(target_dir, f"batch_id={batch_id}")))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, asked where Spark would read it."""
+    found = spark.read.format("binaryFile").load(path).select("path").limit(1).first()
+    return found is not None and found["path"].rstrip("/").endswith("/" + os.path.basename(path.rstrip("/")))
+
+
 def start_archive_stream(spark: SparkSession, landing_dir: str, target_dir: str,
                          work_dir: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest stream from ``landing_dir`` into ``target_dir``.
 
+    ``landing_dir`` is a folder of Parquet files, or one such file.
     ``work_dir`` holds the stream's checkpoint; keep it on shared storage and reuse
     it to resume.  With ``available_now`` the query processes what has landed and
     stops; otherwise it keeps running."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, name = os.path.split(landing_dir.rstrip("/"))
+    if is_file(spark, landing_dir):  # a stream reads folders only
+        reader, landing_dir = reader.option("pathGlobFilter", name), folder
     writer = (reader.parquet(landing_dir).writeStream
               .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, target_dir))
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))

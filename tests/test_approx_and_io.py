@@ -228,3 +228,13 @@ def test_normalised_names_match_python_rule(spark, data_dir):
     differ = [(r.Name, r.NameNormalized) for r in rows
               if r.Name is not None and r.NameNormalized != _python_name_rule(r.Name)]
     assert differ == []
+
+
+def test_stream_reads_a_table_that_is_one_file(spark, sf_small):
+    """The table lies among others in its folder; a second call finds nothing new."""
+    run = tempfile.mkdtemp(prefix="stream-")
+    once = ingest.stream_result_archives(spark, sf_small, run)
+    batch = ingest.ingest_result_archives(spark, sf_small)
+    for streamed in (once, ingest.stream_result_archives(spark, sf_small, run)):
+        assert streamed.count() == batch.count() > 0
+        assert streamed.exceptAll(batch).count() == 0

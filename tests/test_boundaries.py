@@ -276,7 +276,7 @@ def test_star_keys_null_safe_and_dense(spark):
     dim = {r.MeetName: r.MeetID for r in S.dim_meet(df).collect()}
     assert dim == {"Open 1": 1, "Open 2": 2}
     ids = S.dense_first_seen_ids(spark.range(0, 100000, 7).withColumnRenamed("id", "first"),
-                                 "first", "k", target_buckets=16)
+                                 "first", "k", stretch_bits=6)
     got = ids.agg(F.min("k"), F.max("k"), F.count_distinct("k"), F.count("*")).first()
     assert tuple(got) == (1, 14286, 14286, 14286)
     assert ids.where(F.col("k") != F.col("first") / 7 + 1).count() == 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ironlog.operators import athletes as A
 from ironlog.operators import cleaning as C
 from ironlog.operators import profiling as P
+from ironlog.operators.matching import wildcard_match
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +75,26 @@ def test_most_active_under_skew(skewed):
                     FROM (SELECT NameNormalized, count(*) n, min(Year) fy, max(Year) ly FROM t
                           GROUP BY ALL) a ORDER BY n DESC, NameNormalized LIMIT 3""", path)
     assert [tuple(r) for r in top] == want
+
+
+def test_all_null_probe_is_spread_over_tasks(spark):
+    """One probe that matches every row, without broadcast joins or adaptive splitting."""
+    fields = ["Sex", "Country"]
+    rows = spark.range(4000).select(F.col("id").alias("row_id"), F.lit("F").alias("Sex"),
+                                    F.when(F.col("id") % 3 > 0, "Spain").alias("Country"))
+    probes = spark.createDataFrame([(1, None, None), (2, "F", None), (3, "F", "Spain"), (4, "M", None)],
+                                   "probe_id long, Sex string, Country string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pairs = wildcard_match(rows, probes, "probe_id", fields, heavy_rows=100)
+        by_task = pairs.groupBy("probe_id", F.spark_partition_id().alias("task")).count().collect()
+        found = pairs.select("probe_id", "row_id").distinct().count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    sizes = {p: [r["count"] for r in by_task if r["probe_id"] == p] for p in (1, 2, 3, 4)}
+    assert {p: sum(n) for p, n in sizes.items()} == {1: 4000, 2: 4000, 3: 2666, 4: 0} and found == 10666
+    assert all(max(sizes[p]) < 1500 for p in (1, 2))
