@@ -82,10 +82,9 @@ def athlete_profile_summary(matched: DataFrame, key: str = "request_id") -> Data
 
 
 def athlete_history(matched: DataFrame, key: str = "request_id") -> DataFrame:
-    """Year, age class and the four lifts, newest year first (order for display)."""
-    return (matched.select(key, "row_id", "Year", "AgeClass", "Best3SquatKg", "Best3BenchKg",
-                           "Best3DeadliftKg", "TotalKg")
-            .orderBy(key, F.desc("Year"), "row_id"))
+    """Year, age class and the four lifts.  For display, sort by newest year, then ``row_id``."""
+    return matched.select(key, "row_id", "Year", "AgeClass", "Best3SquatKg", "Best3BenchKg",
+                          "Best3DeadliftKg", "TotalKg")
 
 
 # Day numbers count from this date, keeping the fit's sums small.

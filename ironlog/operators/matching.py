@@ -54,6 +54,22 @@ def _spread(rows: DataFrame, probes: DataFrame, keys: list[str], heavy_rows: int
             marked(probes).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
 
 
+def join_on_keys(rows: DataFrame, probes: DataFrame, keys: list[str], row_count: int,
+                 heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Pairs of a row and a probe that agree in ``keys`` (two nulls agree), without the keys.
+
+    Both sides have the keys under the same names.  ``row_count`` is the size of ``rows``."""
+    heavy_rows = max(heavy_rows, math.ceil(row_count / SHARES))
+    if row_count > heavy_rows:
+        rows, probes = _spread(rows, probes, keys, heavy_rows)
+        keys = [*keys, "_part"]
+    probes = probes.withColumnsRenamed({k: f"_probe{k}" for k in keys})
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & rows[k].eqNullSafe(probes[f"_probe{k}"])
+    return rows.join(probes, cond, "inner").drop(*keys, *[f"_probe{k}" for k in keys])
+
+
 def wildcard_match(rows: DataFrame, probes: DataFrame, id_col: str, fields: list[str],
                    heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Pairs of (row, probe) where every set probe field equals the row's value.
@@ -77,13 +93,4 @@ def wildcard_match(rows: DataFrame, probes: DataFrame, id_col: str, fields: list
     keys = ["_pattern", *[f"_k_{f}" for f in fields]]
     extra = [c for c in probes.columns if c not in fields and c != id_col]
     right = tagged.select(id_col, *extra, "_pattern", *[F.col(f).cast("string").alias(f"_k_{f}") for f in fields])
-    expected = rows.count() * len(patterns)
-    heavy_rows = max(heavy_rows, math.ceil(expected / SHARES))
-    if expected > heavy_rows:
-        expanded, right = _spread(expanded, right, keys, heavy_rows)
-        keys = [*keys, "_part"]
-    right = right.withColumnsRenamed({k: f"_p{k}" for k in keys})
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & expanded[k].eqNullSafe(right[f"_p{k}"])
-    return expanded.join(right, cond, "inner").drop(*keys, *[f"_p{k}" for k in keys])
+    return join_on_keys(expanded, right, keys, rows.count() * len(patterns), heavy_rows)

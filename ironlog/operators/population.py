@@ -167,27 +167,27 @@ def country_summary(df: DataFrame) -> DataFrame:
         F.avg(number_or_null(F.col("AgeClass"))).alias("mean_age_class")))
 
 
+def box_numbers(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Box-plot numbers per ``keys`` from how often (``c``) each value ``v`` occurs: ``n``, exact
+    interpolated quartiles, whiskers at the most extreme values within 1.5 IQR, and outliers.
+
+    No task holds more than the different values of a group."""
+    quartiles = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("c"))
+    v, q = F.col("v"), F.col("_q")
+    reach = 1.5 * (q[2] - q[0])
+    low, high = q[0] - reach, q[2] + reach
+    return (counts.withColumn("_q", quartiles.over(Window.partitionBy(*keys))).groupBy(*keys).agg(
+        F.sum("c").alias("n"), F.first("_q").alias("_q"), F.min(F.when(v >= low, v)).alias("lower_whisker"),
+        F.max(F.when(v <= high, v)).alias("upper_whisker"),
+        F.sum(F.when((v < low) | (v > high), F.col("c")).otherwise(0)).alias("outliers"))
+        .select(*keys, "n", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"),
+                "lower_whisker", "upper_whisker", "outliers"))
+
+
 def age_class_box(df: DataFrame, lift: str = "TotalKg") -> DataFrame:
-    """Box-plot numbers of a lift per age class: exact interpolated quartiles,
-    whiskers at the most extreme values within 1.5 IQR, and the outlier count.
-
-    Two aggregates: quartiles per class, then (after joining the per-class fences
-    back, a table of one row per class) the whiskers and outliers."""
-    vals = df.where(F.col("AgeClass").isNotNull() & F.col(lift).isNotNull()).select(
-        "AgeClass", F.col(lift).alias("v"))
-    quart = vals.groupBy("AgeClass").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    quart = quart.select("AgeClass", "n", F.col("_q")[0].alias("q1"),
-                         F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    fences = quart.select("AgeClass", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
-    whisk = vals.join(fences, "AgeClass").groupBy("AgeClass").agg(
-        F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("upper_whisker"),
-        F.count_if((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))).alias("outliers"))
-    return quart.join(whisk, "AgeClass").select(
-        "AgeClass", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    """Box-plot numbers of a lift per age class (see ``box_numbers``)."""
+    vals = df.where(F.col("AgeClass").isNotNull() & F.col(lift).isNotNull())
+    return box_numbers(vals.groupBy("AgeClass", F.col(lift).alias("v")).agg(F.count(F.lit(1)).alias("c")), ["AgeClass"])
 
 
 def bin_edges(lo: float, hi: float, bins: int) -> list[float]:

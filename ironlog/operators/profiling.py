@@ -78,36 +78,63 @@ def key_column_completeness(df: DataFrame, expected: Iterable[str] = EXPECTED_KE
     return _long(wide, rows)
 
 
+def exact_quartiles(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``column_name`` and its quartiles ``q`` (position p*(n-1), interpolated) for double columns.
+
+    Values are counted, then counted by whole units, whose running sums tell which units hold
+    the wanted positions.  Only values of these few units are put in order, so no task holds
+    all values of a column."""
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in cols])))
+    counts = (values.where("v is not null").groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
+              .withColumn("unit", F.floor("v")))
+    column = Window.partitionBy("column_name")
+    earlier = column.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
+    units = (counts.groupBy("column_name", "unit").agg(F.sum("c").alias("held"))
+             .withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
+             .withColumn("places", F.transform(F.array(*map(F.lit, (0.25, 0.5, 0.75))),
+                                               lambda p: p * (F.sum("held").over(column) - 1))))
+    wanted = units.where(F.exists("places", lambda p: (F.ceil(p) >= F.col("before"))
+                                  & (F.floor(p) < F.col("before") + F.col("held")))).drop("held")
+    smaller = Window.partitionBy("column_name", "unit").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("before") + F.coalesce(F.sum("c").over(smaller), F.lit(0))
+    ranked = counts.join(wanted, ["column_name", "unit"]).withColumn("start", start)
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((place >= F.col("start")) & (place < F.col("start") + F.col("c")), F.col("v")))
+
+    quartiles = []
+    for i in range(3):
+        place = F.col("places")[i]
+        share = F.max(place - F.floor(place))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        quartiles.append(F.when(low == high, low).otherwise((1 - share) * low + share * high))
+    return ranked.groupBy("column_name").agg(F.array(*quartiles).alias("q"))
+
+
 def describe_numeric(df: DataFrame, cols: list[str] | None = None, digits: int = 2,
                      approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each double column.
 
-    Quartiles are exact and interpolated (position p*(n-1)); exact state grows
-    with the number of distinct values, which is modest for weights and scores.
-    ``approx=True`` switches to ``percentile_approx`` for columns with very many
-    distinct values.
-    """
+    Quartiles are exact (see ``exact_quartiles``); ``approx=True`` takes them from sketches
+    instead, in the same pass as the other numbers."""
     cols = cols if cols is not None else _columns_of_type(df, "double")
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = []
-    for i, c in enumerate(cols):
-        q = (F.percentile_approx(c, probs, accuracy) if approx
-             else F.percentile(F.col(c), probs))
-        aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"),
-                 F.stddev_samp(c).alias(f"std{i}"), F.min(c).alias(f"min{i}"),
-                 q.alias(f"q{i}"), F.max(c).alias(f"max{i}")]
-    wide = df.agg(*aggs)
 
     def r(x):
         return round_half_even(x, digits)
 
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
-                     r(F.col(f"mean{i}")).alias("mean"), r(F.col(f"std{i}")).alias("std"),
-                     r(F.col(f"min{i}")).alias("min"),
-                     r(F.col(f"q{i}")[0]).alias("q25"), r(F.col(f"q{i}")[1]).alias("q50"),
-                     r(F.col(f"q{i}")[2]).alias("q75"), r(F.col(f"max{i}")).alias("max"))
-            for i, c in enumerate(cols)]
-    return _long(wide, rows)
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    aggs = []
+    for i, c in enumerate(cols):
+        aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"), F.stddev_samp(c).alias(f"std{i}"),
+                 F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}")]
+        aggs += [F.percentile_approx(c, probs, accuracy).alias(f"q{i}")] if approx else []
+    stats = _long(df.agg(*aggs), [F.struct(F.lit(c).alias("column_name"), *[
+        F.col(f"{name}{i}").alias(name) for name in ["n", "mean", "std", "min", "max"] + ["q"] * approx])
+        for i, c in enumerate(cols)])
+    if not approx:
+        stats = stats.join(exact_quartiles(df, cols), "column_name", "left")
+    return stats.select("column_name", "n", *[r(F.col(c)).alias(c) for c in ("mean", "std", "min")],
+                        *[r(F.col("q")[i]).alias(n) for i, n in enumerate(("q25", "q50", "q75"))], r(F.col("max")).alias("max"))
 
 
 def unpivot_values(df: DataFrame, cols: list[str], keep: list[str] = ()) -> DataFrame:

@@ -163,7 +163,7 @@ def test_bodyweight_bins(spark):
     assert (out[1].rows, out[1].midpoint, out[1].mean_lift) == (2, 64.94, 150.0)
     assert (out[12].rows, out[12].mean_lift) == (1, 300.0)
     assert sum(r.rows for r in out.values()) == 3
-    assert [b for b, r in out.items() if r.rows == 0] == list(range(2, 12))
+    assert sorted(b for b, r in out.items() if r.rows == 0) == list(range(2, 12))
 
 
 def test_home_country_tie_goes_to_smallest(spark):

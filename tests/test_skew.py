@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ironlog.operators import athletes as A
 from ironlog.operators import cleaning as C
+from ironlog.operators import cohorts
 from ironlog.operators import profiling as P
 from ironlog.operators.matching import wildcard_match
 
@@ -98,3 +99,29 @@ def test_all_null_probe_is_spread_over_tasks(spark):
     sizes = {p: [r["count"] for r in by_task if r["probe_id"] == p] for p in (1, 2, 3, 4)}
     assert {p: sum(n) for p, n in sizes.items()} == {1: 4000, 2: 4000, 3: 2666, 4: 0} and found == 10666
     assert all(max(sizes[p]) < 1500 for p in (1, 2))
+
+
+def test_rows_of_one_bodyweight_are_split(spark):
+    """Nine tenths of the rows weigh the same; every pair is still found once."""
+    rows = spark.range(3000).select(F.col("id").alias("row_id"), F.lit("M").alias("Sex"), F.when(
+        F.col("id") % 10 > 0, 80.0).otherwise(F.col("id") % 97 + 40.0).alias("BodyweightKg"))
+    probes = spark.createDataFrame([(1, "M", 82.0), (2, "M", 85.0), (3, "F", 80.0)], "probe_id long, _p_sex string, _p_bw double")
+    got = {r["probe_id"]: (r["count"], r["n"]) for r in cohorts.band_join(rows, probes, heavy_rows=50).groupBy("probe_id").agg(
+        F.count("*").alias("count"), F.count_distinct("row_id").alias("n")).collect()}
+    weights = [80.0 if i % 10 else i % 97 + 40.0 for i in range(3000)]
+    assert got == {p: (n, n) for p, w in ((1, 82.0), (2, 85.0)) for n in [sum(abs(x - w) <= 5 for x in weights)]}
+
+
+def test_quartiles_of_uneven_values(spark):
+    """Many equal values, values within one unit, negative ones, and columns with one value or none."""
+    import numpy as np
+    rng = np.random.default_rng(2)
+    columns = {"same": [5.0] * 300 + [7.25, 9.5], "close": rng.random(301).round(3).tolist(), "signed": rng.normal(0, 3, 300).tolist(),
+               "one": [4.5], "none": []}
+    n = max(map(len, columns.values()))
+    df = spark.createDataFrame(list(zip(*[v + [None] * (n - len(v)) for v in columns.values()])),
+                               ", ".join(f"{c} double" for c in columns))
+    got = {r["column_name"]: r["q"] for r in P.exact_quartiles(df, list(columns)).collect()}
+    assert got.keys() == columns.keys() - {"none"}
+    for c, q in got.items():
+        assert q == pytest.approx(np.percentile(columns[c], [25, 50, 75]).tolist(), abs=1e-12)
