@@ -14,7 +14,7 @@ with ``from_csv`` (double-quote quoting, a doubled quote being literal).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironlog.functions.lookups import MISSING_TOKENS
@@ -50,33 +50,41 @@ def csv_width(lines: DataFrame) -> int:
     return int(row["w"] or 1)
 
 
-def split_fields(lines: DataFrame, width: int) -> DataFrame:
+def split_fields(lines: DataFrame, width: int, line_breaks: bool = False) -> DataFrame:
     """(archive_name, member_name, line_no, fields): each CSV line as up to ``width`` texts.
 
+    With ``line_breaks``, a line may be a record with line breaks inside quotes.
+
     A line is parsed once: ``from_csv`` runs inside a generator (``inline`` of a
     one-element array), which Catalyst does not copy into every column read from it."""
     names = [f"f{i}" for i in range(width)]
     keep = ["archive_name", "member_name", "line_no"]
     parsed = lines.select(*keep, F.inline(F.array(F.from_csv(
         _strip_cr(F.col("line")), ", ".join(f"{n} string" for n in names),
-        {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}))))
+        {"escape": '"', "quote": '"', "mode": "PERMISSIVE",
+         "multiLine": str(line_breaks).lower()}))))
     return parsed.select(*keep, F.inline(F.array(F.struct(F.array(*names).alias("fields")))))
 
 
-def bind_fields(split: DataFrame, chosen: DataFrame) -> DataFrame:
+def bind_fields(split: DataFrame, chosen: DataFrame, other_columns: list[str] = ()) -> DataFrame:
     """Typed raw rows (archive_name, member_name, line_no, the raw columns) of the
-    chosen members.
+    chosen members, and ``other_columns`` of their headers as they are.
 
     The place of every raw column in a member's header (line 1) is looked up once
     per member; a record then only picks fields by place."""
     picked = split.join(chosen, ["archive_name", "member_name"], "left_semi")
     headers = picked.where(F.col("line_no") == 1).select("archive_name", "member_name", *[
         F.array_position("fields", F.lit(name)).cast("int").alias(f"_p_{name}")
-        for name, _ in RAW_COLUMNS])
+        for name in [*(n for n, _ in RAW_COLUMNS), *other_columns]])
     records = picked.where(F.col("line_no") > 1).join(headers, ["archive_name", "member_name"])
-    cols = []
+
+    def field(name: str) -> Column:
+        place = F.col(f"`_p_{name}`")
+        return F.get("fields", F.when(place > 0, place - 1))
+
+    cols = [field(name).alias(name) for name in other_columns]
     for name, typ in RAW_COLUMNS:
-        raw = F.get("fields", F.when(F.col(f"_p_{name}") > 0, F.col(f"_p_{name}") - 1))
+        raw = field(name)
         value = F.when(~raw.isin(*MISSING_TOKENS), raw)
         if typ == "double":
             value = value.try_cast("double")

@@ -8,13 +8,13 @@ Reads are lazy, so the scans only fetch the columns and row groups a job uses
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironlog.functions.lookups import MISSING_TOKENS
-from ironlog.schema import RAW_COLUMNS
+from ironlog.schema import RAW_NAMES
+from ironlog.sources.archives import bind_fields, csv_width, split_fields, with_source_row_id
+from ironlog.sources.csv_records import csv_records, text_lines
 
 RAW_RESULTS = "meet_entries"
 CLEAN_RESULTS = "published_results"
@@ -48,21 +48,14 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     field is read as text; missing-value tokens become null, numeric columns are
     cast with ``try_cast`` (bad text becomes null), and listed columns the files
     lack are null.  Other columns pass through as text.  ``row_id`` is unique and
-    rises by file name, then by place in the file.  Fields may hold line breaks,
-    so a file is read by one task."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-             .select("path").orderBy("path").collect())
-    reader = (spark.read.option("header", True).option("inferSchema", False)
-              .option("multiLine", True).option("escape", '"'))
-    text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                  [reader.csv(f["path"]) for f in files])
-    present = set(text.columns)
-    cols = []
-    for name, typ in RAW_COLUMNS:
-        if name in present:
-            value = F.when(~F.col(name).isin(*MISSING_TOKENS), F.col(name))
-        else:
-            value = F.lit(None).cast("string")
-        cols.append((value.try_cast("double") if typ == "double" else value).alias(name))
-    extra = [F.col(c) for c in text.columns if c not in {"row_id", *(n for n, _ in RAW_COLUMNS)}]
-    return text.select(F.monotonically_increasing_id().alias("row_id"), *cols, *extra)
+    rises by file name, then by place in the file.  Large files are read in splits
+    (see ``csv_records``); a folder without files gives an empty table."""
+    lines = csv_records(text_lines(spark, path))
+    headers = csv_records(text_lines(spark, path).where("block = 0")).where("line_no = 1")
+    width = csv_width(headers)
+    names = split_fields(headers, width, line_breaks=True).select(F.explode("fields").alias("name"))
+    found = {r["name"] for r in names.where("name is not null").distinct().collect()}
+    others = sorted(found - {"row_id", *RAW_NAMES})
+    files = headers.select("archive_name", "member_name")
+    rows = with_source_row_id(bind_fields(split_fields(lines, width, line_breaks=True), files, others), files)
+    return rows.select("row_id", *RAW_NAMES, *[F.col(f"`{c}`") for c in others])
