@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ironlog.schema import RAW_NAMES
 from ironlog.session import fresh_output_dir
 from ironlog.sources import archives as Ar
+from ironlog.sources.archive_sync import sync_raw_results, synced_results
 from ironlog.sources.sinks import publish_table, write_table
 from ironlog.operators.cleaning import clean_results
 from ironlog.sources.tables import (ARCHIVE_LINES, CLEAN_RESULTS, CONTINENTS, read_results_csv, read_table,
@@ -83,3 +84,16 @@ def refresh_published_results(spark: SparkSession, data_dir: str, raw_target: st
     raw = ingest_archives_to(spark, lines, raw_target)
     publish_table(clean_results(raw, read_table(spark, data_dir, CONTINENTS)), target)
     return spark.read.parquet(target).drop("row_id")
+
+
+def sync_published_results(spark: SparkSession, zip_dir: str, continents: DataFrame, state_dir: str,
+                           target: str, glob: str = "*.zip") -> DataFrame:
+    """Keep the published table at ``target`` up to date with a folder of ZIP exports.
+
+    Only new and altered archives are unpacked.  Cleaning runs over the whole raw table, since
+    a changed archive can alter which of several equal results comes first and which countries
+    are rare.  Without any change nothing is written.  Returns the report of every archive."""
+    report = sync_raw_results(spark, zip_dir, state_dir, glob=glob)
+    if not report.where("status <> 'unchanged'").isEmpty() or not Ar.table_exists(spark, target):
+        publish_table(clean_results(synced_results(spark, state_dir), continents), target)
+    return report

@@ -187,13 +187,15 @@ def _zip_lines(batches, root):
                         yield pa.RecordBatch.from_pydict(rows)
 
 
-def read_archive_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+def read_archive_lines(spark: SparkSession, path: str, glob: str = "*.zip",
+                       only: list[str] | None = None) -> DataFrame:
     """The lines of every ZIP archive under ``path`` as (archive_name,
-    member_name, line_no, line): the table ``ingest_archive_lines`` reads.
+    member_name, line_no, line): the table ``ingest_archive_lines`` reads.  ``only``
+    names the files to read, if not all.
 
     Archives are listed with the ``binaryFile`` source, one archive per task,
     and unpacked by an Arrow-batched ``mapInArrow`` (the only Python step);
     a member's carriage returns are kept for the ingest to strip."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).load(path).select("path", "content"))
+             .option("recursiveFileLookup", True).load(only or path).select("path", "content"))
     return files.mapInArrow(lambda batches: _zip_lines(batches, path), ARCHIVE_LINES_SCHEMA)
