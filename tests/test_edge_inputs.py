@@ -35,7 +35,7 @@ def test_a_trailing_line_break_is_not_part_of_a_number(spark):
     rows = spark.createDataFrame([("93",), ("93\n",), ("120+",)], "WeightClassKg string")
     assert [r[0] for r in rows.select(is_standard_weight_class()).collect()] == [True, False, True]
     label = F.lit("24\n")
-    assert spark.range(1).select(population._number_or_null(label)).first()[0] is None
+    assert spark.range(1).select(population.number_or_null(label)).first()[0] is None
 
 
 def test_csv_files_with_different_column_orders(spark):
