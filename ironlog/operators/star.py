@@ -12,6 +12,9 @@ state still gets one non-null MeetID.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +49,17 @@ def dimension(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
             .select(id_col, *keys, "_first"))
 
 
+def new_members(known: DataFrame, df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+    """Key combinations of ``df`` that the dimension ``known`` lacks, with the numbers that
+    follow its highest one, in first-seen order."""
+    firsts = df.groupBy(*keys).agg(F.min("row_id").alias("_first"))
+    stored = known.select(*[F.col(k).alias(f"_d_{k}") for k in keys])
+    same = reduce(and_, [firsts[k].eqNullSafe(stored[f"_d_{k}"]) for k in keys])
+    highest = known.agg(F.max(id_col)).first()[0] or 0
+    return (dense_first_seen_ids(firsts.join(stored, same, "left_anti"), "_first", id_col)
+            .select((F.col(id_col) + highest).alias(id_col), *keys))
+
+
 def dim_meet(df: DataFrame) -> DataFrame:
     """Meets by name, town, state, country and date, numbered in first-seen order."""
     return dimension(df, MEET_KEYS, "MeetID").drop("_first")

@@ -56,6 +56,26 @@ def write_star(clean: DataFrame, base: str) -> dict[str, DataFrame]:
     return {"meet": meets, "federation": feds, "athlete": aths, "fact": fact}
 
 
+def update_star(clean: DataFrame, base: str) -> dict[str, DataFrame]:
+    """Load results into the star schema that ``write_star`` stored under ``base``; its tables.
+
+    Known meets, federations and athletes keep their numbers, so facts and reports that hold
+    them stay valid; new ones are appended with the numbers that follow.  Then the facts of
+    results not yet there, by ``row_id``, are appended.  Dimensions come first and only what is
+    missing is ever added, so a load that failed half-way is mended by running it again."""
+    spark = clean.sparkSession
+    dims = {}
+    for name, keys, id_col in (("meet", MEET_KEYS, "MeetID"), ("federation", FEDERATION_KEYS, "FederationID"),
+                               ("athlete", ATHLETE_KEYS, "AthleteID")):
+        path = os.path.join(base, f"dim_{name}")
+        S.new_members(spark.read.parquet(path), clean, keys, id_col).write.mode("append").parquet(path)
+        dims[name] = spark.read.parquet(path)
+    path = os.path.join(base, "fact_results")
+    fresh = clean.join(spark.read.parquet(path).select("row_id"), "row_id", "left_anti")
+    S.fact_results(fresh, *dims.values()).write.mode("append").parquet(path)
+    return dims | {"fact": spark.read.parquet(path)}
+
+
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None
                       ) -> DataFrame:
     """Write the star schema (under the shared folder unless ``out_dir`` is given) and
