@@ -99,13 +99,12 @@ def collapse_rare(df: DataFrame, col: str = "Country", min_count: int = 5) -> Da
     """Values found on fewer than ``min_count`` rows become 'Other'.
 
     The counts are a small aggregate (one row per distinct value, pre-aggregated
-    map-side); only the rare values are joined back.  With AQE the join becomes a
-    broadcast once the rare set is measured small, and a skew-split shuffle join
-    otherwise, so a value holding a third of all rows never lands in one task.
+    map-side); only the rare values are joined back.  They are broadcast, so the rows
+    stay where they are and a value holding a third of them never lands in one task.
     """
     rare = (df.groupBy(col).count().where(F.col("count") < min_count)
             .select(F.col(col).alias("_rare_value")))
-    joined = df.join(rare, df[col] == rare["_rare_value"], "left")
+    joined = df.join(F.broadcast(rare), df[col] == rare["_rare_value"], "left")
     return (joined.withColumn(col, F.when(F.col("_rare_value").isNotNull(), F.lit(lookups.OTHER))
                               .otherwise(F.col(col)))
             .drop("_rare_value"))
@@ -114,11 +113,12 @@ def collapse_rare(df: DataFrame, col: str = "Country", min_count: int = 5) -> Da
 def add_continent(df: DataFrame, lookup: DataFrame, col: str = "Country") -> DataFrame:
     """``Continent`` from an exact, case-sensitive country match; 'Desconocido' when none.
 
-    A country listed twice keeps the smallest of its continents.
+    A country listed twice keeps the smallest of its continents.  The lookup is broadcast, so
+    that rows are not gathered by country.
     """
     lk = (lookup.groupBy(F.col("Country").alias("_lk_country"))
           .agg(F.min("Continent").alias("_lk_continent")))
-    joined = df.join(lk, df[col] == lk["_lk_country"], "left")
+    joined = df.join(F.broadcast(lk), df[col] == lk["_lk_country"], "left")
     return (joined.withColumn("Continent", F.coalesce(F.col("_lk_continent"),
                                                       F.lit(lookups.NOT_KNOWN)))
             .drop("_lk_country", "_lk_continent"))
