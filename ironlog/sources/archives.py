@@ -66,17 +66,20 @@ def split_fields(lines: DataFrame, width: int, line_breaks: bool = False) -> Dat
     return parsed.select(*keep, F.inline(F.array(F.struct(F.array(*names).alias("fields")))))
 
 
-def bind_fields(split: DataFrame, chosen: DataFrame, other_columns: list[str] = ()) -> DataFrame:
+def bind_fields(split: DataFrame, chosen: DataFrame, other_columns: list[str] = (),
+                headers: DataFrame | None = None) -> DataFrame:
     """Typed raw rows (archive_name, member_name, line_no, the raw columns) of the
     chosen members, and ``other_columns`` of their headers as they are.
 
     The place of every raw column in a member's header (line 1) is looked up once
-    per member; a record then only picks fields by place."""
-    picked = split.join(chosen, ["archive_name", "member_name"], "left_semi")
-    headers = picked.where(F.col("line_no") == 1).select("archive_name", "member_name", *[
+    per member; a record then only picks fields by place.  ``headers`` are the split
+    headers, if they are at hand; otherwise they are looked for in ``split``.  What is known of
+    a member is broadcast, one row for each, so that records are not shuffled."""
+    picked = split.join(F.broadcast(chosen), ["archive_name", "member_name"], "left_semi")
+    headers = (picked if headers is None else headers).where(F.col("line_no") == 1).select("archive_name", "member_name", *[
         F.array_position("fields", F.lit(name)).cast("int").alias(f"_p_{name}")
         for name in [*(n for n, _ in RAW_COLUMNS), *other_columns]])
-    records = picked.where(F.col("line_no") > 1).join(headers, ["archive_name", "member_name"])
+    records = picked.where(F.col("line_no") > 1).join(F.broadcast(headers), ["archive_name", "member_name"])
 
     def field(name: str) -> Column:
         place = F.col(f"`_p_{name}`")
@@ -101,12 +104,11 @@ def parse_member_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
 def with_source_row_id(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     """A unique row_id in source order: the archive's rank by name in the high
     bits and the line number in the low bits.  The ranking window runs over the
-    archive list only (one row per archive); the join back is left to AQE, which
-    broadcasts the list when it is measured small."""
+    archive list only (one row per archive), which is broadcast."""
     from pyspark.sql import Window
     ranks = chosen.select("archive_name", F.row_number().over(
         Window.orderBy("archive_name")).cast("bigint").alias("_archive_rank"))
-    out = parsed.join(ranks, "archive_name")
+    out = parsed.join(F.broadcast(ranks), "archive_name")
     return out.withColumn("row_id", F.shiftleft(F.col("_archive_rank"), LINE_BITS)
                           + F.col("line_no")).drop("_archive_rank")
 

@@ -8,7 +8,7 @@ before.  Only lines of records with line breaks are gathered to be put together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK = ["file", "block"]
@@ -21,6 +21,28 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
                     F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
 
 
+def _quotes() -> Column:
+    return F.length("line") - F.length(F.replace("line", F.lit('"')))
+
+
+def _blank() -> Column:
+    return F.trim(F.regexp_replace("line", r"\r\z", "")) == ""
+
+
+def first_records(lines: DataFrame) -> DataFrame:
+    """The first record of each file of ``text_lines``, with the columns of ``csv_records``.
+
+    It is the first line that isn't blank, unless a quote is left open there.  Only files where
+    one is have their first block put together."""
+    start = lines.where("block = 0")
+    first = start.where(~_blank()).groupBy("file").agg(F.min(F.struct("place", "line")).alias("first")).select(
+        "file", "first.line", F.lit(1).cast("long").alias("line_no"))
+    whole = first.where(_quotes() % 2 == 0).select(
+        F.col("file").alias("archive_name"), F.col("file").alias("member_name"), "line_no", "line")
+    broken = first.where(_quotes() % 2 == 1).select("file")
+    return whole.union(csv_records(start.join(F.broadcast(broken), "file", "left_semi")).where("line_no = 1"))
+
+
 def csv_records(lines: DataFrame) -> DataFrame:
     """The records of ``text_lines`` as (archive_name, member_name, line_no, line), the file's path
     standing for both names and ``line_no`` counting records from 1.
@@ -30,8 +52,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
     one record."""
     before = Window.partitionBy(*BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     through = Window.partitionBy(*BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    blank = F.trim(F.regexp_replace("line", r"\r\z", "")) == ""
-    counted = lines.withColumns({"quotes": F.length("line") - F.length(F.replace("line", F.lit('"'))), "blank": blank})
+    counted = lines.withColumns({"quotes": _quotes(), "blank": _blank()})
     counted = counted.withColumn("inside", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
     # Records that begin in a block if it begins between records (0), or inside quotes (1).
     begins = [(F.col("inside") == case) & ~(F.col("blank")) for case in (0, 1)]

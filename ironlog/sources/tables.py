@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironlog.schema import RAW_NAMES
+from ironlog.session import fresh_output_dir
 from ironlog.sources.archives import bind_fields, csv_width, split_fields, with_source_row_id
-from ironlog.sources.csv_records import csv_records, text_lines
+from ironlog.sources.csv_records import csv_records, first_records, text_lines
+from ironlog.sources.sinks import write_table
 
 RAW_RESULTS = "meet_entries"
 CLEAN_RESULTS = "published_results"
@@ -51,11 +53,13 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     rises by file name, then by place in the file.  Large files are read in splits
     (see ``csv_records``); a folder without files gives an empty table."""
     lines = csv_records(text_lines(spark, path))
-    headers = csv_records(text_lines(spark, path).where("block = 0")).where("line_no = 1")
+    headers = write_table(first_records(text_lines(spark, path)), fresh_output_dir(spark, "csv-headers"))
     width = csv_width(headers)
-    names = split_fields(headers, width, line_breaks=True).select(F.explode("fields").alias("name"))
+    split_headers = split_fields(headers, width, line_breaks=True)
+    names = split_headers.select(F.explode("fields").alias("name"))
     found = {r["name"] for r in names.where("name is not null").distinct().collect()}
     others = sorted(found - {"row_id", *RAW_NAMES})
     files = headers.select("archive_name", "member_name")
-    rows = with_source_row_id(bind_fields(split_fields(lines, width, line_breaks=True), files, others), files)
+    bound = bind_fields(split_fields(lines, width, line_breaks=True), files, others, split_headers)
+    rows = with_source_row_id(bound, files)
     return rows.select("row_id", *RAW_NAMES, *[F.col(f"`{c}`") for c in others])

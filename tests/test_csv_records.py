@@ -36,5 +36,13 @@ def test_line_breaks_inside_quotes_at_block_edges(spark, block):
     assert len({r["row_id"] for r in rows}) == len(rows) == 400
 
 
+def test_header_with_a_line_break(spark, tmp_path):
+    """A made-up file that begins with a blank line and has a line break in a column name."""
+    (tmp_path / "a.csv").write_text('\n"No\nte",Name\nn,x\n')
+    (tmp_path / "b.csv").write_text("Name\ny\n")
+    rows = read_results_csv(spark, str(tmp_path)).orderBy("row_id").collect()
+    assert [(r["Name"], r["No\nte"]) for r in rows] == [("x", "n"), ("y", None)]
+
+
 def test_folder_without_files(spark):
     assert read_results_csv(spark, tempfile.mkdtemp(prefix="csv-empty-")).count() == 0
