@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from ironlog.functions.lookups import AGE_BAND_ORDER, NOT_KNOWN, POOLED_SEX_LABEL
 from ironlog.functions.values import round_half_even
-from ironlog.operators.matching import wildcard_match
+from ironlog.operators.matching import join_on_keys, masked_keys, wildcard_match
 from ironlog.schema import ANALYSIS_COLUMNS, ATTEMPTS, LIFTS
+from ironlog.session import fresh_output_dir
+from ironlog.sources.sinks import write_table
 
 SCORE_PREFERENCE = ["Dots", "Wilks", "Goodlift", "Glossbrenner"]
 FILTER_FIELDS = ["Sex", "Equipment", "Country", "AgeClass"]
@@ -108,13 +110,33 @@ def approx_participation_by_year(df: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def dashboard_participation(rows: DataFrame, specs: DataFrame) -> DataFrame:
-    """Yearly participation for every saved filter state in one job."""
-    matched = filtered_results(rows.select("row_id", "Year", "NameNormalized", "TotalKg",
-                                           *FILTER_FIELDS), specs)
-    return (matched.groupBy("spec_id", "Year")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("NameNormalized").alias("athletes"),
-                 F.avg("TotalKg").alias("mean_total")))
+    """Yearly participation for every saved filter state in one job.
+
+    Rows and filter states are never paired.  For each choice of field values in use, rows are
+    reduced to counts per year, total and the athlete's next lower total of that year
+    (``below``).  An athlete with several totals in a state's range then counts once, at the
+    lowest of them: the one whose ``below`` lies outside the range.  Equal states share the answer."""
+    bounds = ["year_from", "year_to", "total_from", "total_to"]
+    states = specs.groupBy(*FILTER_FIELDS, *bounds).agg(F.min("spec_id").alias("state"))
+    known = rows.where("Year is not null and TotalKg is not null").select(
+        "Year", "NameNormalized", "TotalKg", *FILTER_FIELDS)
+    placed, tagged, keys, _ = masked_keys(known, states, FILTER_FIELDS)
+    wanted = F.broadcast(tagged.select(F.struct(*keys).alias("_wanted")).distinct())
+    placed = placed.join(wanted, F.struct(*keys).eqNullSafe(F.col("_wanted")), "left_semi")
+    each = placed.groupBy(*keys, "Year", "NameNormalized", "TotalKg").agg(F.count(F.lit(1)).alias("c"))
+    lower = F.lag("TotalKg").over(Window.partitionBy(*keys, "Year", "NameNormalized").orderBy("TotalKg"))
+    counts = write_table(each.withColumn("below", lower).groupBy(*keys, "Year", "TotalKg", "below").agg(
+        F.sum("c").alias("c"), F.count("NameNormalized").alias("lifters")),
+        fresh_output_dir(rows.sparkSession, "participation"))
+    pairs = join_on_keys(counts, tagged.select("state", *bounds, *keys), keys, counts.count()).where(
+        _range_ok(F.col("Year"), F.col("year_from"), F.col("year_to"))
+        & _range_ok(F.col("TotalKg"), F.col("total_from"), F.col("total_to")))
+    lowest = F.col("below").isNull() | F.coalesce(F.col("below") < F.col("total_from"), F.lit(False))
+    answers = pairs.groupBy("state", "Year").agg(
+        F.sum("c").alias("rows"), F.sum(F.when(lowest, F.col("lifters")).otherwise(0)).alias("athletes"),
+        (F.sum(F.col("c") * F.col("TotalKg")) / F.sum("c")).alias("mean_total"))
+    shared = specs.select("spec_id", F.min("spec_id").over(Window.partitionBy(*FILTER_FIELDS, *bounds)).alias("state"))
+    return shared.join(answers, "state").select("spec_id", "Year", "rows", "athletes", "mean_total")
 
 
 def entries_by_year_sex(df: DataFrame) -> DataFrame:
