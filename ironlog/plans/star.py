@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironlog.operators import star as S
+from ironlog.operators.matching import sieved
 from ironlog.session import fresh_output_dir
 from ironlog.sources.sinks import write_table
 from ironlog.sources.tables import CLEAN_RESULTS, read_table
-from ironlog.schema import ATHLETE_KEYS, FEDERATION_KEYS, MEET_KEYS
+from ironlog.schema import ATHLETE_KEYS, FACT_COLUMNS, FEDERATION_KEYS, MEET_KEYS
 
 
 def _clean(spark, data_dir):
@@ -61,19 +62,24 @@ def update_star(clean: DataFrame, base: str) -> dict[str, DataFrame]:
 
     Known meets, federations and athletes keep their numbers, so facts and reports that hold
     them stay valid; new ones are appended with the numbers that follow.  Then the facts of
-    results not yet there, by ``row_id``, are appended.  Dimensions come first and only what is
-    missing is ever added, so a load that failed half-way is mended by running it again."""
+    results not yet there, by ``row_id``, are appended.  Only these results are searched for new
+    members.  Dimensions come first and only what is missing is ever added, so a load that failed
+    half-way is mended by running it again."""
     spark = clean.sparkSession
+    facts = os.path.join(base, "fact_results")
+    stored = spark.read.parquet(facts).select("row_id")
+    clean = clean.select("row_id", *dict.fromkeys(MEET_KEYS + FEDERATION_KEYS + ATHLETE_KEYS + FACT_COLUMNS))
+    # Whole rows are shuffled only if they are likely to be new.
+    likely = sieved(clean, ["row_id"], clean.select("row_id").join(stored, "row_id", "left_anti"))
+    fresh = write_table(likely.join(stored, "row_id", "left_anti"), fresh_output_dir(spark, "new-results"))
     dims = {}
     for name, keys, id_col in (("meet", MEET_KEYS, "MeetID"), ("federation", FEDERATION_KEYS, "FederationID"),
                                ("athlete", ATHLETE_KEYS, "AthleteID")):
         path = os.path.join(base, f"dim_{name}")
-        S.new_members(spark.read.parquet(path), clean, keys, id_col).write.mode("append").parquet(path)
+        S.new_members(spark.read.parquet(path), fresh, keys, id_col).write.mode("append").parquet(path)
         dims[name] = spark.read.parquet(path)
-    path = os.path.join(base, "fact_results")
-    fresh = clean.join(spark.read.parquet(path).select("row_id"), "row_id", "left_anti")
-    S.fact_results(fresh, *dims.values()).write.mode("append").parquet(path)
-    return dims | {"fact": spark.read.parquet(path)}
+    S.fact_results(fresh, *dims.values()).write.mode("append").parquet(facts)
+    return dims | {"fact": spark.read.parquet(facts)}
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -13,7 +13,7 @@ from ironlog.operators import athletes as A
 from ironlog.operators import cleaning as C
 from ironlog.operators import cohorts
 from ironlog.operators import profiling as P
-from ironlog.operators.matching import wildcard_match
+from ironlog.operators.matching import sieved, wildcard_match
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +125,12 @@ def test_quartiles_of_uneven_values(spark):
     assert got.keys() == columns.keys() - {"none"}
     for c, q in got.items():
         assert q == pytest.approx(np.percentile(columns[c], [25, 50, 75]).tolist(), abs=1e-12)
+
+
+def test_sieve_keeps_matches_and_few_other_rows(spark):
+    """However many keys are wanted, most rows with other keys are left out; null matches null."""
+    wanted = spark.range(3_000_000).select(F.nullif("id", F.lit(7)).alias("key"))
+    rows = spark.range(2_900_000, 3_100_000).select(F.nullif("id", F.lit(3_000_000)).alias("key"))
+    kept = sieved(rows, ["key"], wanted)
+    assert kept.where("key is null or key < 3000000").count() == 100_001
+    assert kept.where("key > 3000000").count() < 5_000

@@ -2,6 +2,7 @@
 
 import os
 
+from ironlog.operators import star
 from ironlog.plans.star import update_star, write_star
 from ironlog.schema import ATHLETE_KEYS, FEDERATION_KEYS, MEET_KEYS
 
@@ -39,3 +40,12 @@ def test_first_load_without_rows(spark, sf_small, tmp_path):
     fact = update_star(results, str(tmp_path / "star"))["fact"]
     want = write_star(results, str(tmp_path / "other"))["fact"]
     assert fact.count() == want.count() and fact.exceptAll(want).count() == 0
+
+
+def test_only_new_results_are_searched_for_members(spark, sf_small, tmp_path, monkeypatch):
+    results = spark.read.parquet(os.path.join(sf_small, "published_results.parquet"))
+    write_star(results.where("row_id % 10 > 0"), str(tmp_path / "star"))
+    searched, search = [], star.new_members
+    monkeypatch.setattr(star, "new_members", lambda known, df, *keys: searched.append(df.count()) or search(known, df, *keys))
+    update_star(results, str(tmp_path / "star"))
+    assert searched == [results.where("row_id % 10 = 0").count()] * 3
