@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ironlog.operators import panels
 from ironlog.operators.panels import dashboard_panels
 from ironlog.operators.population import bin_edges
 from ironlog.plans import population
@@ -110,3 +111,23 @@ def test_states_with_null_fields_and_bounds(spark, sf_small):
     frame = pd.DataFrame(specs, columns=schema.names)
     check(dashboard_panels(population._working(spark, sf_small), table), rows, frame)
     assert dashboard_panels(population._working(spark, sf_small), table.limit(0)).count() == 0
+
+
+def test_rows_are_not_stored_once_for_each_state(spark, sf_small, monkeypatch):
+    """Made-up states that all take most rows: what is kept between steps grows with rows plus states."""
+    sizes, write = {}, panels._written
+
+    def counted(df, name):
+        table = write(df, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(panels, "_written", counted)
+    schema = read_table(spark, sf_small, FILTER_SPECS).select(
+        "spec_id", *FIELDS, "year_from", "year_to", "total_from", "total_to").schema
+    table = spark.createDataFrame([(i, None, None, None, None, None, None, float(i), None) for i in range(60)], schema)
+    rows = population._working(spark, sf_small)
+    states = dashboard_panels(rows, table).select("spec_id").distinct().count()
+    assert states == 60
+    sizes.pop("sums")  # numbers of the answer
+    assert max(sizes.values()) <= rows.count() + 2 * states
